@@ -1,0 +1,68 @@
+"""Joins against dimension data with a checked broadcast.
+
+A side is broadcast only after counting that it fits under a row limit.
+Beyond the limit the join falls back to a shuffle join, and for joins whose
+fact side can be skewed on the key, to a salted shuffle join that spreads a
+hot key over several tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Lookup sides up to this many rows are broadcast to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+# Number of salt values for the skew-safe fallback join.
+DEFAULT_SALTS = 16
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Equi-join ``facts`` to a dimension, broadcasting it when it is proven small."""
+    side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
+    return facts.join(side, on, how)
+
+
+def skew_safe_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    residual: Column | None = None,
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+    salts: int = DEFAULT_SALTS,
+    salt_source: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join facts to a dimension on one key plus an optional residual predicate.
+
+    ``dim`` is broadcast when small, so no fact row moves. Otherwise every
+    fact row gets a salt in ``[0, salts)`` from a hash of ``salt_source``
+    (deterministic, so retried tasks agree) and the dimension is copied once
+    per salt, so one hot key is split over ``salts`` tasks. The residual must
+    refer to columns by their unambiguous names.
+    """
+    cond = F.col(fact_key) == F.col(dim_key)
+    if residual is not None:
+        cond = cond & residual
+    if fits_broadcast(dim, max_rows):
+        return facts.join(F.broadcast(dim), cond, how)
+    src = list(salt_source or facts.columns)
+    salted_facts = facts.withColumn("__salt", F.pmod(F.xxhash64(*src), F.lit(salts)))
+    salted_dim = dim.withColumn("__dim_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    cond = cond & (F.col("__salt") == F.col("__dim_salt"))
+    return salted_facts.join(salted_dim, cond, how).drop("__salt", "__dim_salt")
