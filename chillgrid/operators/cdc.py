@@ -121,3 +121,10 @@ SELECT CAST(date_trunc('month', TRY_CAST(order_date AS DATE)) AS DATE) AS order_
        AVG(order_value_gross) AS average_order_value
 FROM c GROUP BY 1, 2
 """
+
+# Reference SQL (DuckDB) for the live row counts of the three current-state tables.
+MASTER_DATA_COUNTS_SQL = f"""
+SELECT 'current_outlets' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({CURRENT_OUTLETS_SQL})
+UNION ALL SELECT 'current_products', CAST(COUNT(*) AS BIGINT) FROM ({CURRENT_PRODUCTS_SQL})
+UNION ALL SELECT 'current_orders', CAST(COUNT(*) AS BIGINT) FROM ({CURRENT_ORDERS_SQL})
+"""

@@ -205,3 +205,19 @@ SELECT check_name, feed, 'ALL' AS partition, CASE WHEN actual = 0 THEN 'PASS' EL
        CAST(0 AS BIGINT) AS expected, CAST(actual AS BIGINT) AS actual, details
 FROM v ORDER BY ord
 """
+
+
+def _summary_parts() -> tuple[str, str, str, str]:
+    from chillgrid.operators import coldchain, pos, sales, warehouse
+
+    return pos.POS_CLEAN_SQL, sales.SALES_LINES_SQL, coldchain.COLD_CHAIN_TRIPS_SQL, warehouse.ORDER_CYCLES_SQL
+
+
+# Reference SQL (DuckDB) for the one-row run summary of a full refresh.
+RUN_SUMMARY_SQL = """
+SELECT CAST((SELECT COUNT(*) FROM pos_lines) AS BIGINT) AS raw_pos_rows,
+       CAST((SELECT COUNT(*) FROM ({0})) AS BIGINT) AS clean_pos_rows,
+       CAST((SELECT COUNT(*) FROM ({1})) AS BIGINT) AS valid_sales_lines,
+       CAST((SELECT COUNT(*) FROM ({2})) AS BIGINT) AS observed_cold_chain_trips,
+       CAST((SELECT COUNT(*) FROM ({3})) AS BIGINT) AS complete_wms_orders
+""".format(*_summary_parts())

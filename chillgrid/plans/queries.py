@@ -194,3 +194,85 @@ def excursion_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gateway_silence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return coldchain.gateway_silence(layers(spark, data_dir).feeds.reefer_readings)
+
+
+# Jobs that publish tables. Their outputs go to a stable folder for the input
+# below the shared root, so a rerun replaces the previous run's versions.
+
+
+def _job(spark: SparkSession, name: str, data_dir: str):
+    from chillgrid.session import job_root
+
+    lay = layers(spark, data_dir)
+    return lay.feeds, job_root(spark, name, data_dir)
+
+
+def sales_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chillgrid.plans import jobs
+
+    feeds, root = _job(spark, "sales_marts_refresh", data_dir)
+    return jobs.sales_marts_refresh(spark, feeds, root)
+
+
+def cold_chain_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chillgrid.plans import jobs
+
+    feeds, root = _job(spark, "cold_chain_refresh", data_dir)
+    return jobs.cold_chain_refresh(spark, feeds, root)
+
+
+def warehouse_cycle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chillgrid.plans import jobs
+
+    feeds, root = _job(spark, "warehouse_cycle_refresh", data_dir)
+    return jobs.warehouse_cycle_refresh(spark, feeds, root)
+
+
+def master_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chillgrid.plans import jobs
+
+    feeds, root = _job(spark, "master_data_refresh", data_dir)
+    return jobs.master_data_refresh(spark, feeds, root)
+
+
+def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chillgrid.plans import jobs
+
+    feeds, root = _job(spark, "full_refresh_run", data_dir)
+    return jobs.full_refresh(spark, feeds, root)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from chillgrid.plans import jobs
+
+    feeds, root = _job(spark, "dashboard_refresh", data_dir)
+    return jobs.dashboard_refresh(spark, feeds, root)
+
+
+def feed_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the till lines as day folders; one row per folder with the rows in its files."""
+    from pyspark.sql import functions as F
+
+    from chillgrid.sources import files, landing
+
+    feeds, root = _job(spark, "feed_partitioned_write", data_dir)
+    files.write_partitioned_feed(feeds.pos_lines, landing.feed_root(root, "pos_transactions"), "ingest_date")
+    inventory = landing.file_inventory(spark, root, ["pos_transactions"]).where("is_parquet")
+    return inventory.groupBy(F.col("rel_dir").alias("partition")).agg(
+        F.sum("row_count").cast("bigint").alias("row_count")
+    )
+
+
+def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three event feeds as a landing zone and return the manifest recorded for it."""
+    from chillgrid.sources import landing
+
+    feeds, root = _job(spark, "build_manifest", data_dir)
+    return landing.write_feeds(spark, feeds, root)
+
+
+def feed_row_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per feed from a freshly built manifest, with a grand-total row."""
+    from chillgrid.sources import landing
+
+    return landing.feed_row_totals(build_manifest(spark, data_dir))

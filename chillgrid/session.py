@@ -24,12 +24,18 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide shared folder named by ``spark.checkpoint.dir``.
 
     Jobs publish tables and keep streaming checkpoints below it, so every
-    executor and a restarted driver see the same files. There is no fallback
-    to a machine-local folder: the setting must be present.
+    executor and a restarted driver see the same files. On a cluster the
+    setting must be present. Only a ``local[...]`` session, whose executors
+    share the driver's disk, gets a fresh temporary folder when it is unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chillgrid-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
