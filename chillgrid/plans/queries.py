@@ -276,3 +276,33 @@ def feed_row_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     from chillgrid.sources import landing
 
     return landing.feed_row_totals(build_manifest(spark, data_dir))
+
+
+def order_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the order change log extract by extract into a current-orders table."""
+    from chillgrid.plans import incremental
+
+    feeds, root = _job(spark, "order_changes_merge", data_dir)
+    return incremental.apply_change_extracts(
+        spark, feeds.order_changes, cdc.ORDER_KEY, root, incremental.BACKFILL_DAYS_PER_COMMIT
+    )
+
+
+def outlet_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the outlet change log extract by extract into a current-outlets table."""
+    from chillgrid.plans import incremental
+
+    feeds, root = _job(spark, "outlet_changes_merge", data_dir)
+    return incremental.apply_change_extracts(
+        spark, feeds.outlet_changes, cdc.OUTLET_KEY, root, incremental.BACKFILL_DAYS_PER_COMMIT
+    )
+
+
+def incremental_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay till landings day by day into the daily mart, recomputing only touched dates."""
+    from chillgrid.plans import incremental
+
+    feeds, root = _job(spark, "incremental_sales_refresh", data_dir)
+    return incremental.incremental_sales_refresh(
+        spark, feeds.pos_lines, feeds.uom_packs, root, incremental.BACKFILL_DAYS_PER_COMMIT
+    )
