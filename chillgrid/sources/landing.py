@@ -244,3 +244,21 @@ def read_landing_zone(spark: SparkSession, zone_root: str, audit: Audit) -> RawF
     for table, name in schemas.LOOKUP_FILES.items():
         tables[table] = files.read_lookup_csv(spark, f"{zone_root}/reference/{name}", schemas.TABLES[table])
     return RawFeeds(**tables)
+
+
+# Reference SQL (DuckDB) for the rows per day folder of the till lines written by ingest day.
+POS_DAY_FOLDER_ROWS_SQL = """
+SELECT 'ingest_date=' || strftime(ingest_date, '%Y-%m-%d') AS partition, CAST(COUNT(*) AS BIGINT) AS row_count
+FROM pos_lines GROUP BY 1
+"""
+
+# Reference SQL (DuckDB) for the feed row totals of a landing zone built from the three event tables.
+FEED_ROW_TOTALS_SQL = """
+WITH f AS (
+  SELECT 'pos_transactions' AS feed, CAST(COUNT(*) AS BIGINT) AS row_count FROM pos_lines
+  UNION ALL SELECT 'reefer_telemetry', CAST(COUNT(*) AS BIGINT) FROM reefer_readings
+  UNION ALL SELECT 'wms_scan_events', CAST(COUNT(*) AS BIGINT) FROM wms_scans
+)
+SELECT feed, row_count FROM f
+UNION ALL SELECT NULL, CAST(SUM(row_count) AS BIGINT) FROM f
+"""
