@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from chillgrid.operators import cdc, pos, sales
 from chillgrid.operators.dedup import drop_tombstones
-from chillgrid.operators.joins import lookup_join
 from chillgrid.sources import fs
 from chillgrid.sources.publish import committed_versions, publish_table, read_published
 
@@ -111,13 +110,14 @@ def refresh_sales_step(
     touched = _null_safe_semi(merged, keys, pos.LINE_KEY).select(day)
     if clean_old is not None:
         touched = touched.unionByName(_null_safe_semi(clean_old, keys, pos.LINE_KEY).select(day))
-    dates = touched.where(F.col("business_date").isNotNull()).distinct()
+    # One row per calendar day at most, so the broadcast is bounded by the history's length.
+    dates = F.broadcast(touched.where(F.col("business_date").isNotNull()).distinct())
     lines = merged.withColumn("__day", F.to_date("event_ts_local"))
-    lines = lookup_join(lines, dates.withColumnRenamed("business_date", "__day"), "__day", "left_semi").drop("__day")
+    lines = lines.join(dates.withColumnRenamed("business_date", "__day"), "__day", "left_semi").drop("__day")
     fresh = sales.sales_daily(sales.sales_lines(lines, uom_packs))
     if mart_old is None:
         return merged, fresh
-    kept = lookup_join(mart_old, dates, "business_date", "left_anti")
+    kept = mart_old.join(dates, "business_date", "left_anti")
     return merged, kept.unionByName(fresh)
 
 

@@ -306,3 +306,17 @@ def incremental_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.incremental_sales_refresh(
         spark, feeds.pos_lines, feeds.uom_packs, root, incremental.BACKFILL_DAYS_PER_COMMIT
     )
+
+
+def sales_by_product_category_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layers(spark, data_dir)
+    return sales.sales_by_product_category_asof(lay.sales_lines, lay.product_history_versions)
+
+
+def telemetry_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coldchain.telemetry_landing_delay(layers(spark, data_dir).telemetry_clean)
+
+
+def order_dispatch_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layers(spark, data_dir)
+    return warehouse.order_dispatch_punctuality(lay.current_orders, lay.feeds.wms_scans)
