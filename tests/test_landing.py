@@ -130,3 +130,19 @@ def test_lookup_csv_round_trip(spark, tmp_path):
     files.write_lookup_csv(fin, path)
     back = files.read_lookup_csv(spark, path, schemas.FINANCE_WEEKLY)
     assert back.exceptAll(fin).count() == 0 and fin.exceptAll(back).count() == 0
+
+
+def test_single_files_read_like_folders(spark, tmp_path, data_root):
+    scans = spark.read.schema(schemas.WMS_SCANS).parquet(f"{data_root}/sf0.001/wms_scans.parquet")
+    root = str(tmp_path / "wms")
+    files.write_partitioned_feed(scans, root, "dt")
+    paths = sorted(
+        os.path.join(root, day, f)
+        for day in os.listdir(root) if day.startswith("dt=")
+        for f in os.listdir(os.path.join(root, day)) if f.endswith(".parquet")
+    )
+    by_folder = files.read_partitioned_feed(spark, root, schemas.WMS_SCANS, partition_date_from="dt")
+    by_file = files.read_partitioned_feed(spark, root, schemas.WMS_SCANS, paths, partition_date_from="dt")
+    assert by_file.exceptAll(by_folder).count() == 0 and by_folder.exceptAll(by_file).count() == 0
+    assert by_folder.where("partition_date != dt").count() == 0
+    assert by_folder.count() == scans.count()
