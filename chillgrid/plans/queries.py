@@ -320,3 +320,11 @@ def telemetry_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_dispatch_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     lay = layers(spark, data_dir)
     return warehouse.order_dispatch_punctuality(lay.current_orders, lay.feeds.wms_scans)
+
+
+def excursion_duration_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coldchain.excursion_duration_breaches(coldchain.excursion_runs(layers(spark, data_dir).telemetry_clean))
+
+
+def outlet_sales_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.outlet_sales_concentration(layers(spark, data_dir).sales_lines)
