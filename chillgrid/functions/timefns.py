@@ -18,13 +18,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _strict(text: Column, parsed: Column, what: str) -> Column:
+    """``parsed``, but stop the job when non-NULL text does not parse, whatever the ANSI setting."""
+    bad = F.concat(F.lit(f"malformed {what}: "), text.cast("string"))
+    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(bad)).otherwise(parsed)
+
+
 def parse_instant(text: Column | str) -> Column:
     """ISO-8601 text to an instant, honouring ``Z`` or ``+hh:mm`` offsets.
 
-    This is a strict cast: under ANSI mode malformed text stops the job
-    rather than turning into NULL. NULL stays NULL.
+    Strict: malformed text stops the job rather than turning into NULL.
+    NULL stays NULL.
     """
-    return _col(text).cast("timestamp")
+    t = _col(text)
+    return _strict(t, t.try_cast("timestamp"), "timestamp")
 
 
 def utc_wall_clock(instant: Column | str) -> Column:
@@ -38,8 +45,9 @@ def wall_clock_in(instant: Column | str, zone: str) -> Column:
 
 
 def parse_wall_clock(text: Column | str) -> Column:
-    """``YYYY-MM-DD HH:MM:SS`` text with no zone to ``TIMESTAMP_NTZ``; strict."""
-    return _col(text).cast("timestamp_ntz")
+    """``YYYY-MM-DD HH:MM:SS`` text with no zone to ``TIMESTAMP_NTZ``; strict, as ``parse_instant``."""
+    t = _col(text)
+    return _strict(t, t.try_cast("timestamp_ntz"), "wall-clock time")
 
 
 def minute_index(wall: Column | str) -> Column:
