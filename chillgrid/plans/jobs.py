@@ -8,6 +8,8 @@ and a job that stops midway leaves the previous versions current.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,13 @@ class Publisher:
     def get(self, name: str) -> DataFrame:
         return read_published(self.spark, f"{self.root}/{name}")
 
+    def put_all(self, tables: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Publish independent tables at once: each write is its own Spark job, submitted
+        from its own driver thread, so small writes do not wait for large ones."""
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {name: pool.submit(lambda n=name, f=build: self.put(n, f())) for name, build in tables.items()}
+            return {name: fut.result() for name, fut in futures.items()}
+
 
 def _publisher(spark: SparkSession, out_root: str, version: str | None) -> Publisher:
     return Publisher(spark, out_root.rstrip("/"), version or run_id())
@@ -83,10 +92,12 @@ def master_data_refresh(spark: SparkSession, feeds: RawFeeds, out_root: str, ver
     """Publish the three current-state tables; return their live row counts."""
     pub = _publisher(spark, out_root, version)
     lay = Layers(feeds)
-    counts = []
-    for name in ("current_outlets", "current_products", "current_orders"):
-        table = pub.put(name, getattr(lay, name))
-        counts.append(table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+    names = ("current_outlets", "current_products", "current_orders")
+    tables = pub.put_all({name: (lambda n=name: getattr(lay, n)) for name in names})
+    counts = [
+        tables[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+        for n in names
+    ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
@@ -120,37 +131,53 @@ def full_refresh(
     pub = _publisher(spark, out_root, version)
     lay = Layers(feeds)
 
-    clean_pos = pub.put("pos_clean", lay.pos_clean)
-    clean_tel = pub.put("telemetry_clean", lay.telemetry_clean)
-    for name in ("current_outlets", "current_products", "current_orders"):
-        pub.put(name, getattr(lay, name))
-
-    lines = pub.put("sales_lines", sales.sales_lines(clean_pos, feeds.uom_packs))
-    daily = pub.put("sales_daily", sales.sales_daily(lines))
-    trusted = sales.trusted_weekly_sales(feeds.finance_weekly, daily)
-    pub.put("finance_reconciliation", sales.finance_reconciliation(feeds.finance_weekly, trusted))
-
-    trips = pub.put("cold_chain_trips", coldchain.cold_chain_trips(clean_tel))
-    pub.put("cold_chain_monthly", coldchain.cold_chain_monthly(trips, feeds.warehouses))
-    cycles = pub.put("order_cycles", warehouse.order_cycles(feeds.wms_scans))
-    pub.put("warehouse_cycle_summary", warehouse.warehouse_cycle_summary(cycles, feeds.warehouses))
-
-    rules = quality.business_rule_checks(
-        quality.duplicate_pos_keys(feeds.pos_lines),
-        quality.unresolved_uom_lines(lines),
-        quality.null_temperature_readings(clean_tel),
-        warehouse.incomplete_orders(feeds.wms_scans),
-    )
-    report_parts = ([file_checks] if file_checks is not None else []) + [rules]
-    report = pub.put("data_quality", quality.quality_report(*report_parts))
-
-    summary = pub.put("pipeline_summary", _one_row(
-        raw_pos_rows=_count(feeds.pos_lines),
-        clean_pos_rows=_count(clean_pos),
-        valid_sales_lines=_count(lines),
-        observed_cold_chain_trips=_count(trips),
-        complete_wms_orders=_count(cycles),
-    ))
+    # Tables in one step depend only on tables published in earlier steps.
+    t = pub.put_all({
+        "pos_clean": lambda: lay.pos_clean,
+        "telemetry_clean": lambda: lay.telemetry_clean,
+        "current_outlets": lambda: lay.current_outlets,
+        "current_products": lambda: lay.current_products,
+        "current_orders": lambda: lay.current_orders,
+        "order_cycles": lambda: warehouse.order_cycles(feeds.wms_scans),
+    })
+    clean_pos, clean_tel, cycles = t["pos_clean"], t["telemetry_clean"], t["order_cycles"]
+    t = pub.put_all({
+        "sales_lines": lambda: sales.sales_lines(clean_pos, feeds.uom_packs),
+        "cold_chain_trips": lambda: coldchain.cold_chain_trips(clean_tel),
+        "warehouse_cycle_summary": lambda: warehouse.warehouse_cycle_summary(cycles, feeds.warehouses),
+    })
+    lines, trips = t["sales_lines"], t["cold_chain_trips"]
+    t = pub.put_all({
+        "sales_daily": lambda: sales.sales_daily(lines),
+        "cold_chain_monthly": lambda: coldchain.cold_chain_monthly(trips, feeds.warehouses),
+    })
+    daily = t["sales_daily"]
+
+    def report_rows() -> DataFrame:
+        rules = quality.business_rule_checks(
+            quality.duplicate_pos_keys(feeds.pos_lines),
+            quality.unresolved_uom_lines(lines),
+            quality.null_temperature_readings(clean_tel),
+            warehouse.incomplete_orders(feeds.wms_scans),
+        )
+        return quality.quality_report(*(([file_checks] if file_checks is not None else []) + [rules]))
+
+    def summary_row() -> DataFrame:
+        return _one_row(
+            raw_pos_rows=_count(feeds.pos_lines),
+            clean_pos_rows=_count(clean_pos),
+            valid_sales_lines=_count(lines),
+            observed_cold_chain_trips=_count(trips),
+            complete_wms_orders=_count(cycles),
+        )
+
+    t = pub.put_all({
+        "finance_reconciliation": lambda: sales.finance_reconciliation(
+            feeds.finance_weekly, sales.trusted_weekly_sales(feeds.finance_weekly, daily)),
+        "data_quality": report_rows,
+        "pipeline_summary": summary_row,
+    })
+    report, summary = t["data_quality"], t["pipeline_summary"]
     files.export_report_csv(report, f"{pub.root}/exports/v={pub.version}/data_quality_report.csv")
     files.export_report_csv(summary, f"{pub.root}/exports/v={pub.version}/pipeline_summary.csv")
     return summary
@@ -164,23 +191,27 @@ def dashboard_refresh(spark: SparkSession, feeds: RawFeeds, out_root: str, versi
     """
     pub = _publisher(spark, out_root, version)
     lay = Layers(feeds)
-    daily = pub.put("sales_daily", lay.sales_daily)
-    monthly = pub.put("cold_chain_monthly", lay.cold_chain_monthly)
-    summary = pub.put("warehouse_cycle_summary", lay.warehouse_cycle_summary)
+    marts = pub.put_all({
+        "sales_daily": lambda: lay.sales_daily,
+        "cold_chain_monthly": lambda: lay.cold_chain_monthly,
+        "warehouse_cycle_summary": lambda: lay.warehouse_cycle_summary,
+    })
+    daily, monthly, summary = marts["sales_daily"], marts["cold_chain_monthly"], marts["warehouse_cycle_summary"]
     recon = sales.finance_reconciliation(feeds.finance_weekly, sales.trusted_weekly_sales(feeds.finance_weekly, daily))
     sets = {
-        "dashboard_headlines": kpis.dashboard_headlines(
+        "dashboard_headlines": lambda: kpis.dashboard_headlines(
             kpis.headline_sales_totals(daily), kpis.headline_excursion_rate(monthly), kpis.headline_cycle_hours(summary)
         ),
-        "sales_daily_trend": kpis.sales_daily_trend(daily),
-        "finance_reconciliation_list": kpis.kpi_finance_reconciliation(recon),
-        "cold_chain_excursion_list": kpis.kpi_cold_chain_excursion(monthly),
-        "warehouse_cycle_list": kpis.kpi_warehouse_cycle_time(summary),
-        "quality_list": kpis.quality_report_sorted(lay.business_rule_checks),
+        "sales_daily_trend": lambda: kpis.sales_daily_trend(daily),
+        "finance_reconciliation_list": lambda: kpis.kpi_finance_reconciliation(recon),
+        "cold_chain_excursion_list": lambda: kpis.kpi_cold_chain_excursion(monthly),
+        "warehouse_cycle_list": lambda: kpis.kpi_warehouse_cycle_time(summary),
+        "quality_list": lambda: kpis.quality_report_sorted(lay.business_rule_checks),
     }
+    published = pub.put_all(sets)
     counts = None
-    for name, df in sets.items():
-        c = pub.put(name, df).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("result_set"), "rows")
+    for name in sets:
+        c = published[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("result_set"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 
