@@ -20,10 +20,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chillgrid.operators import cdc, pos, sales
 from chillgrid.operators.dedup import drop_tombstones
-from chillgrid.sources import fs
+from chillgrid.sources import fs, schemas
 from chillgrid.sources.publish import committed_versions, publish_table, read_published
 
 # Days folded into one committed version when replaying a long history.
@@ -94,31 +95,88 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> Data
     return df.join(k, cond, "left_semi")
 
 
-def refresh_sales_step(
-    clean_old: DataFrame | None, mart_old: DataFrame | None, new_raw: DataFrame, uom_packs: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Fold newly landed till lines into the clean table and the daily mart.
+_MARK = "__marker"
+_DAY = "business_date"
+
+
+def _day_dir(day) -> str:
+    return f"{_DAY}={day.isoformat()}" if day is not None else f"{_DAY}=__HIVE_DEFAULT_PARTITION__"
+
+
+def _current_day_paths(spark: SparkSession, root: str) -> dict[str, str]:
+    """Folder of the newest committed version of each business-date partition of the clean table.
+
+    Metadata only: one listing per committed version, one entry per date.
+    """
+    newest: dict[str, str] = {}
+    for version in committed_versions(spark, root) if fs.exists(spark, root) else []:
+        base = f"{root}/v={version}"
+        for name, is_dir in fs.list_dir(spark, base):
+            if is_dir and name.startswith(f"{_DAY}="):
+                newest[name] = f"{base}/{name}"
+    return newest
+
 
-    Only business dates holding a touched transaction line, before or after
-    the merge, are recomputed; their mart rows are rebuilt from the merged
-    clean lines of those dates and every other date keeps its row.
+def _read_days(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    """Clean lines of the given partition folders, marker rows dropped."""
+    full = T.StructType([f for f in schema.fields if f.name != _MARK] + [T.StructField(_MARK, T.BooleanType())])
+    if not paths:
+        return spark.createDataFrame([], full).drop(_MARK)
+    rows = spark.read.schema(full).parquet(*paths)
+    return rows.where(F.col(_MARK).isNull()).drop(_MARK)
+
+
+def _staged_schema(spark: SparkSession):
+    return pos.pos_staging(spark.createDataFrame([], schemas.POS_LINES)).schema
+
+
+def clean_lines(spark: SparkSession, table_root: str) -> DataFrame:
+    """The clean till lines kept by ``incremental_sales_refresh`` so far."""
+    paths = sorted(_current_day_paths(spark, f"{table_root}/clean").values())
+    return _read_days(spark, paths, _staged_schema(spark))
+
+
+def refresh_sales_step(
+    spark: SparkSession, table_root: str, new_raw: DataFrame, uom_packs: DataFrame, version: str
+) -> None:
+    """Fold newly landed till lines into the clean table and the daily mart, touching only their dates.
+
+    1. A narrow scan (key and business date only) finds the dates holding
+       the current copy of each touched transaction line.
+    2. Those dates, plus the dates of the new lines, are the affected dates;
+       only their partitions are read, re-deduplicated with the new lines
+       and written as this version (a marker row per date lets a date that
+       lost all its lines replace its old version).
+    3. The mart rows of the affected dates are rebuilt from the merged lines;
+       every other date keeps its row. The mart is committed before the clean
+       table, so a resumed run re-applies the step to the same inputs.
     """
-    staged = pos.pos_staging(new_raw)
-    merged = pos.pos_clean(staged if clean_old is None else clean_old.unionByName(staged))
+    clean_root, mart_root = f"{table_root}/clean", f"{table_root}/mart"
+    schema = _staged_schema(spark)
+    current = _current_day_paths(spark, clean_root)
+    staged = pos.pos_staging(new_raw).withColumn(_DAY, F.to_date("event_ts_local"))
     keys = staged.select(*pos.LINE_KEY).distinct()
-    day = F.to_date("event_ts_local").alias("business_date")
-    touched = _null_safe_semi(merged, keys, pos.LINE_KEY).select(day)
-    if clean_old is not None:
-        touched = touched.unionByName(_null_safe_semi(clean_old, keys, pos.LINE_KEY).select(day))
-    # One row per calendar day at most, so the broadcast is bounded by the history's length.
-    dates = F.broadcast(touched.where(F.col("business_date").isNotNull()).distinct())
-    lines = merged.withColumn("__day", F.to_date("event_ts_local"))
-    lines = lines.join(dates.withColumnRenamed("business_date", "__day"), "__day", "left_semi").drop("__day")
-    fresh = sales.sales_daily(sales.sales_lines(lines, uom_packs))
-    if mart_old is None:
-        return merged, fresh
-    kept = mart_old.join(dates, "business_date", "left_anti")
-    return merged, kept.unionByName(fresh)
+    index = _read_days(spark, sorted(current.values()), schema).select(
+        *pos.LINE_KEY, F.to_date("event_ts_local").alias(_DAY))
+    old_days = _null_safe_semi(index, keys, pos.LINE_KEY).select(_DAY)
+    # One row per calendar day at most, so this collect is bounded by the history's length.
+    affected = sorted({r[_DAY] for r in old_days.unionByName(staged.select(_DAY)).distinct().collect()},
+                      key=lambda d: (d is None, d))
+    old_rows = _read_days(spark, [current[_day_dir(d)] for d in affected if _day_dir(d) in current], schema)
+    merged = pos.pos_clean(old_rows.unionByName(staged.drop(_DAY))).withColumn(_DAY, F.to_date("event_ts_local"))
+    markers = spark.createDataFrame([(d, True) for d in affected], T.StructType(
+        [T.StructField(_DAY, T.DateType()), T.StructField(_MARK, T.BooleanType())]))
+    clean_out = merged.withColumn(_MARK, F.lit(None).cast("boolean")).unionByName(markers, allowMissingColumns=True)
+
+    dates = F.broadcast(spark.createDataFrame([(d,) for d in affected if d is not None], f"{_DAY} date"))
+    fresh = sales.sales_daily(sales.sales_lines(merged.drop(_DAY), uom_packs))
+    if fs.exists(spark, mart_root) and committed_versions(spark, mart_root):
+        mart = read_published(spark, mart_root).join(dates, _DAY, "left_anti").unionByName(fresh)
+    else:
+        mart = fresh
+    publish_table(mart, mart_root, version)
+    (clean_out.write.mode("overwrite").option("compression", "zstd").partitionBy(_DAY)
+     .parquet(f"{clean_root}/v={version}"))
 
 
 def incremental_sales_refresh(
@@ -130,21 +188,16 @@ def incremental_sales_refresh(
 ) -> DataFrame:
     """Refresh ``sales_daily`` landing day by landing day; return the mart after the last day.
 
-    Layout: ``clean/v=<day>`` (clean till lines so far) and ``mart/v=<day>``.
-    The mart version is committed before the clean version, and a resumed
-    run starts after the newest clean version; re-running a day whose mart
-    was already committed rebuilds the same rows.
+    Layout: ``clean/v=<day>/business_date=<d>/`` holds the clean lines of
+    the dates that commit touched, and ``mart/v=<day>`` the whole mart (one
+    row per date and channel). A resumed run starts after the newest
+    committed clean version.
     """
     clean_root, mart_root = f"{table_root}/clean", f"{table_root}/mart"
     applied = _latest(spark, clean_root)
     for chunk in _chunks(_pending_days(pos_lines, "ingest_date", applied), days_per_commit):
-        clean_old = read_published(spark, clean_root) if applied is not None else None
-        mart_old = read_published(spark, mart_root) if applied is not None else None
-        new_raw = pos_lines.where(F.col("ingest_date").isin(chunk))
-        clean, mart = refresh_sales_step(clean_old, mart_old, new_raw, uom_packs)
         version = str(chunk[-1])
-        publish_table(mart, mart_root, version)
-        publish_table(clean, clean_root, version)
+        refresh_sales_step(spark, table_root, pos_lines.where(F.col("ingest_date").isin(chunk)), uom_packs, version)
         applied = version
     if applied is None:
         return sales.sales_daily(sales.sales_lines(pos.pos_clean(pos.pos_staging(pos_lines.limit(0))), uom_packs))
