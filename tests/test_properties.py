@@ -93,3 +93,24 @@ def test_approximations_within_bounds(spark, data_root):
             assert v in values
             assert sum(x <= v for x in values) >= (qv - 0.01) * n
             assert sum(x >= v for x in values) >= (1 - qv - 0.01) * n
+
+
+def test_join_fallbacks_agree_with_broadcast(spark, data_root):
+    from chillgrid.operators import joins
+
+    lay = q.layers(spark, f"{data_root}/odd")
+    lines, versions = lay.sales_lines, lay.outlet_history_versions
+    dim = versions.select(F.col("outlet_code").alias("v_code"), F.col("valid_from").alias("v_from"),
+                          F.col("valid_to").alias("v_to"), F.col("outlet_format").alias("v_format"))
+    facts = lines.select("txn_id", "txn_line_no", "outlet_code", "event_ts_utc")
+    residual = (F.col("v_from") <= F.col("event_ts_utc")) & (F.col("v_to").isNull() | (F.col("event_ts_utc") < F.col("v_to")))
+    small = joins.skew_safe_join(facts, dim, "outlet_code", "v_code", residual, "left")
+    salted = joins.skew_safe_join(facts, dim, "outlet_code", "v_code", residual, "left", max_rows=0, salts=4,
+                                  salt_source=["txn_id", "txn_line_no"])
+    assert small.exceptAll(salted).count() == 0 and salted.exceptAll(small).count() == 0
+    packs = lay.feeds.uom_packs.select("sku_code", "eaches_per_case")
+    a = joins.lookup_join(facts.join(lines.select("txn_id", "txn_line_no", "sku_code"), ["txn_id", "txn_line_no"]),
+                          packs, "sku_code")
+    b = joins.lookup_join(facts.join(lines.select("txn_id", "txn_line_no", "sku_code"), ["txn_id", "txn_line_no"]),
+                          packs, "sku_code", max_rows=0)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
