@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chillgrid.operators import coldchain, kpis, quality, sales, warehouse
+from chillgrid.operators import coldchain, kpis, pos, quality, sales, warehouse
 from chillgrid.plans.layers import Layers
 from chillgrid.session import run_id
-from chillgrid.sources import files
+from chillgrid.sources import files, landing
 from chillgrid.sources.publish import publish_table, read_published
 from chillgrid.sources.tables import RawFeeds
 
@@ -229,9 +229,6 @@ def landing_quality_report(
     the four rule rows; nothing is deduplicated. With ``out_root`` the report
     is published as ``data_quality`` and exported as header CSV.
     """
-    from chillgrid.operators import pos
-    from chillgrid.sources import landing
-
     audit = landing.audit_landing_zone(spark, zone_root)
     feeds = {k: v.drop("partition_date") for k, v in landing.load_audited_feeds(spark, zone_root, audit).items()}
     lines = sales.sales_lines(pos.pos_clean(pos.pos_staging(feeds["pos_lines"])), uom_packs)
@@ -256,8 +253,6 @@ def run_from_landing_zone(spark: SparkSession, zone_root: str, out_root: str, ve
     A missing manifest or a required feed without readable files stops the
     run before anything is written.
     """
-    from chillgrid.sources import landing
-
     audit = landing.audit_landing_zone(spark, zone_root)
     feeds = landing.read_landing_zone(spark, zone_root, audit)
     return full_refresh(spark, feeds, out_root, audit.file_checks, version)

@@ -12,9 +12,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from chillgrid.operators import cdc, coldchain, kpis, sales, warehouse
+from chillgrid.plans import incremental, jobs
 from chillgrid.plans.layers import Layers
-from chillgrid.session import pin_utc
+from chillgrid.session import job_root, pin_utc
+from chillgrid.sources import files, landing
 from chillgrid.sources.tables import read_raw_feeds
 
 # Default analyst ranges, both ends inclusive.
@@ -201,60 +205,42 @@ def gateway_silence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _job(spark: SparkSession, name: str, data_dir: str):
-    from chillgrid.session import job_root
-
     lay = layers(spark, data_dir)
     return lay.feeds, job_root(spark, name, data_dir)
 
 
 def sales_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chillgrid.plans import jobs
-
     feeds, root = _job(spark, "sales_marts_refresh", data_dir)
     return jobs.sales_marts_refresh(spark, feeds, root)
 
 
 def cold_chain_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chillgrid.plans import jobs
-
     feeds, root = _job(spark, "cold_chain_refresh", data_dir)
     return jobs.cold_chain_refresh(spark, feeds, root)
 
 
 def warehouse_cycle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chillgrid.plans import jobs
-
     feeds, root = _job(spark, "warehouse_cycle_refresh", data_dir)
     return jobs.warehouse_cycle_refresh(spark, feeds, root)
 
 
 def master_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chillgrid.plans import jobs
-
     feeds, root = _job(spark, "master_data_refresh", data_dir)
     return jobs.master_data_refresh(spark, feeds, root)
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chillgrid.plans import jobs
-
     feeds, root = _job(spark, "full_refresh_run", data_dir)
     return jobs.full_refresh(spark, feeds, root)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chillgrid.plans import jobs
-
     feeds, root = _job(spark, "dashboard_refresh", data_dir)
     return jobs.dashboard_refresh(spark, feeds, root)
 
 
 def feed_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the till lines as day folders; one row per folder with the rows in its files."""
-    from pyspark.sql import functions as F
-
-    from chillgrid.sources import files, landing
-
     feeds, root = _job(spark, "feed_partitioned_write", data_dir)
     files.write_partitioned_feed(feeds.pos_lines, landing.feed_root(root, "pos_transactions"), "ingest_date")
     inventory = landing.file_inventory(spark, root, ["pos_transactions"]).where("is_parquet")
@@ -265,23 +251,17 @@ def feed_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three event feeds as a landing zone and return the manifest recorded for it."""
-    from chillgrid.sources import landing
-
     feeds, root = _job(spark, "build_manifest", data_dir)
     return landing.write_feeds(spark, feeds, root)
 
 
 def feed_row_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per feed from a freshly built manifest, with a grand-total row."""
-    from chillgrid.sources import landing
-
     return landing.feed_row_totals(build_manifest(spark, data_dir))
 
 
 def order_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the order change log extract by extract into a current-orders table."""
-    from chillgrid.plans import incremental
-
     feeds, root = _job(spark, "order_changes_merge", data_dir)
     return incremental.apply_change_extracts(
         spark, feeds.order_changes, cdc.ORDER_KEY, root, incremental.BACKFILL_DAYS_PER_COMMIT
@@ -290,8 +270,6 @@ def order_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlet_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the outlet change log extract by extract into a current-outlets table."""
-    from chillgrid.plans import incremental
-
     feeds, root = _job(spark, "outlet_changes_merge", data_dir)
     return incremental.apply_change_extracts(
         spark, feeds.outlet_changes, cdc.OUTLET_KEY, root, incremental.BACKFILL_DAYS_PER_COMMIT
@@ -300,8 +278,6 @@ def outlet_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay till landings day by day into the daily mart, recomputing only touched dates."""
-    from chillgrid.plans import incremental
-
     feeds, root = _job(spark, "incremental_sales_refresh", data_dir)
     return incremental.incremental_sales_refresh(
         spark, feeds.pos_lines, feeds.uom_packs, root, incremental.BACKFILL_DAYS_PER_COMMIT
@@ -328,3 +304,11 @@ def excursion_duration_breaches(spark: SparkSession, data_dir: str) -> DataFrame
 
 def outlet_sales_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.outlet_sales_concentration(layers(spark, data_dir).sales_lines)
+
+
+def product_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the product change log extract by extract into a current-products table."""
+    feeds, root = _job(spark, "product_changes_merge", data_dir)
+    return incremental.apply_change_extracts(
+        spark, feeds.product_changes, cdc.PRODUCT_KEY, root, incremental.BACKFILL_DAYS_PER_COMMIT
+    )
