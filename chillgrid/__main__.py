@@ -26,7 +26,8 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--landing", help="landing zone root with raw/, reference/ and _manifest/")
     parser.add_argument("--out", required=True, help="folder that receives the published tables")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("chillgrid-full-refresh").getOrCreate()
+    # A batch run needs no live web UI; the event log serves inspection afterwards.
+    spark = SparkSession.builder.appName("chillgrid-full-refresh").config("spark.ui.enabled", "false").getOrCreate()
     pin_utc(spark)
     if args.tables:
         summary = jobs.full_refresh(spark, read_raw_feeds(spark, args.tables), args.out)
