@@ -38,8 +38,21 @@ def feed_root(zone_root: str, feed: str) -> str:
     return f"{zone_root.rstrip('/')}/raw/{feed}"
 
 
+def _arrow_uri(path: str) -> str:
+    """A path as Arrow's file systems name it (Hadoop's ``s3a://`` and ``file:`` forms included)."""
+    if path.startswith("s3a://"):
+        return "s3://" + path[len("s3a://"):]
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    return path
+
+
 def _inspect_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Executor side: walk each entry and read the footer of every Parquet file found."""
+    """Executor side: walk each entry and read the footer of every Parquet file found.
+
+    Files are opened with Arrow's file systems (local, HDFS, S3, GCS), so the
+    footers are read where the task runs and only their row counts travel.
+    """
     import posixpath
 
     import pyarrow.fs as pafs
@@ -48,12 +61,12 @@ def _inspect_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for feed, root, entry, is_dir in batch.itertuples(index=False, name=None):
-            filesystem, base = pafs.FileSystem.from_uri(entry)
+            filesystem, base = pafs.FileSystem.from_uri(_arrow_uri(entry))
             if is_dir:
                 infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True))
             else:
                 infos = [filesystem.get_file_info(base)]
-            _, root_path = pafs.FileSystem.from_uri(root)
+            _, root_path = pafs.FileSystem.from_uri(_arrow_uri(root))
             for info in infos:
                 if info.type != pafs.FileType.File or info.base_name.startswith(("_", ".")):
                     continue
@@ -68,7 +81,8 @@ def _inspect_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         readable = True
                     except Exception as exc:
                         readable, error = False, type(exc).__name__
-                out.append((feed, posixpath.basename(parent), rel, info.base_name, info.path,
+                spark_path = root.rstrip("/") + "/" + posixpath.relpath(info.path, root_path)
+                out.append((feed, posixpath.basename(parent), rel, info.base_name, spark_path,
                             is_parquet, readable, rows, info.size, error))
         yield pd.DataFrame(out, columns=[c.split()[0] for c in INVENTORY_SCHEMA.split(", ")])
 

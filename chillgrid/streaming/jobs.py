@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -178,12 +178,14 @@ def trip_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The trips maintained by the stream: for each trip day, its newest recomputed version.
 
     Marker rows (no reading count) only record that a day was recomputed and
-    are dropped. Each window partition holds one trip day's versions.
+    are dropped. The newest batch of each day is a one-row-per-day aggregate,
+    broadcast back to the trip rows, so a busy day is never one task.
     """
     root = f"{table_root}/trips"
     empty = coldchain.cold_chain_trips(coldchain.telemetry_clean(spark.createDataFrame([], schemas.REEFER_READINGS)))
     schema = T.StructType(empty.schema.fields + [T.StructField("trip_day", T.DateType())])
     rows = changelog.read_batches(spark, root, schema)
-    newest = F.max(changelog.BATCH_COL).over(Window.partitionBy("trip_day"))
-    current = rows.withColumn("__newest", newest).where(F.col(changelog.BATCH_COL) == F.col("__newest"))
+    newest = rows.groupBy(F.col("trip_day").alias("__day")).agg(F.max(changelog.BATCH_COL).alias("__newest"))
+    cond = F.col("trip_day").eqNullSafe(F.col("__day")) & (F.col(changelog.BATCH_COL) == F.col("__newest"))
+    current = rows.join(F.broadcast(newest), cond, "inner")
     return current.where(F.col("valid_readings").isNotNull()).select(*empty.columns)
