@@ -312,3 +312,12 @@ def product_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.apply_change_extracts(
         spark, feeds.product_changes, cdc.PRODUCT_KEY, root, incremental.BACKFILL_DAYS_PER_COMMIT
     )
+
+
+def route_excursion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layers(spark, data_dir)
+    return coldchain.route_excursion_rates(lay.telemetry_clean, lay.feeds.warehouses)
+
+
+def device_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coldchain.device_reporting_gaps(layers(spark, data_dir).telemetry_clean)
