@@ -30,6 +30,26 @@ class RawFeeds:
     finance_weekly: DataFrame
 
 
-def read_raw_feeds(spark: SparkSession, data_dir: str) -> RawFeeds:
-    """All inputs from a table folder."""
-    return RawFeeds(**{name: read_table(spark, data_dir, name) for name in schemas.TABLES})
+class TableFolder:
+    """The raw feeds of a table folder, each opened the first time it is used.
+
+    Opening a Parquet dataset lists its files, so a query that reads two
+    tables does not pay for listing all ten. Attributes match ``RawFeeds``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._dir = data_dir
+        self._tables: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in schemas.TABLES:
+            raise AttributeError(name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self._spark, self._dir, name)
+        return self._tables[name]
+
+
+def read_raw_feeds(spark: SparkSession, data_dir: str) -> TableFolder:
+    """All inputs from a table folder, opened lazily."""
+    return TableFolder(spark, data_dir)
