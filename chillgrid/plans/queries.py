@@ -35,122 +35,151 @@ def layers(spark: SparkSession, data_dir: str) -> Layers:
 
 
 def pos_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged till lines: sale instant, Kolkata wall clock, merged quantity, default unit; copies kept."""
     return layers(spark, data_dir).pos_staging
 
 
 def pos_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One till line per transaction line: newest landing day, then greatest landing file."""
     return layers(spark, data_dir).pos_clean
 
 
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid clean till lines with business date, fiscal period, gross, net and eaches."""
     return layers(spark, data_dir).sales_lines
 
 
 def sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales mart per business date and channel."""
     return layers(spark, data_dir).sales_daily
 
 
 def trusted_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mart summed over each finance report week (seven days ending on the week end)."""
     return layers(spark, data_dir).trusted_weekly_sales
 
 
 def finance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy finance report beside trusted sales, with variance in rupees and percent."""
     return layers(spark, data_dir).finance_reconciliation
 
 
 def telemetry_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reefer readings deduplicated, fast clocks corrected, temperatures in Celsius."""
     return layers(spark, data_dir).telemetry_clean
 
 
 def cold_chain_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per vehicle-route-day and warehouse with bounds, count, peak and breach flag."""
     return layers(spark, data_dir).cold_chain_trips
 
 
 def cold_chain_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed trips, breached trips and excursion rate per month and warehouse."""
     return layers(spark, data_dir).cold_chain_monthly
 
 
 def order_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First receive to last dispatch per order and warehouse, in minute boundaries crossed."""
     return layers(spark, data_dir).order_cycles
 
 
 def warehouse_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete orders, exact median and mean cycle minutes per warehouse."""
     return layers(spark, data_dir).warehouse_cycle_summary
 
 
 def current_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live outlets: newest change per outlet unless it is a delete."""
     return layers(spark, data_dir).current_outlets
 
 
 def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live products: newest change per SKU unless it is a delete."""
     return layers(spark, data_dir).current_products
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live sales-order headers: newest change per order unless it is a delete."""
     return layers(spark, data_dir).current_orders
 
 
 def outlet_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outlet version with its validity interval."""
     return layers(spark, data_dir).outlet_history_versions
 
 
 def product_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product version with its validity interval."""
     return layers(spark, data_dir).product_history_versions
 
 
 def order_value_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current order book per order month and source system."""
     return cdc.order_value_by_source(layers(spark, data_dir).current_orders)
 
 
 def duplicate_pos_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Till rows in excess of distinct transaction-line keys."""
     return layers(spark, data_dir).duplicate_pos_keys
 
 
 def unresolved_uom_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid case lines whose SKU has no pack size."""
     return layers(spark, data_dir).unresolved_uom_lines
 
 
 def null_temperature_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings without a Celsius temperature."""
     return layers(spark, data_dir).null_temperature_readings
 
 
 def incomplete_wms_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders lacking an exact RECEIVE or DISPATCH scan anywhere."""
     return layers(spark, data_dir).incomplete_wms_orders
 
 
 def business_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four business-rule checks as quality rows."""
     return layers(spark, data_dir).business_rule_checks
 
 
 def headline_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross in crore, eaches and summed daily basket counts."""
     return layers(spark, data_dir).headline_sales_totals
 
 
 def headline_excursion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain mean of the monthly per-warehouse excursion rates."""
     return layers(spark, data_dir).headline_excursion_rate
 
 
 def headline_cycle_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median of the warehouse median cycle times, in hours."""
     return layers(spark, data_dir).headline_cycle_hours
 
 
 def dashboard_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All headline tiles in one row."""
     return layers(spark, data_dir).dashboard_headlines
 
 
 def sales_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross per business date across channels, in date order."""
     return kpis.sales_daily_trend(layers(spark, data_dir).sales_daily)
 
 
 def kpi_gross_sales(
     spark: SparkSession, data_dir: str, start: dt.date = GROSS_SALES_RANGE[0], end: dt.date = GROSS_SALES_RANGE[1]
 ) -> DataFrame:
+    """Gross by fiscal year, quarter and channel for business dates in range."""
     return kpis.kpi_gross_sales(layers(spark, data_dir).sales_daily, start, end)
 
 
 def kpi_units_sold(
     spark: SparkSession, data_dir: str, start: dt.date = UNITS_SOLD_RANGE[0], end: dt.date = UNITS_SOLD_RANGE[1]
 ) -> DataFrame:
+    """Eaches by business date and channel for business dates in range."""
     return kpis.kpi_units_sold(layers(spark, data_dir).sales_daily, start, end)
 
 
@@ -158,45 +187,55 @@ def kpi_finance_reconciliation(
     spark: SparkSession, data_dir: str,
     start: dt.date = RECONCILIATION_RANGE[0], end: dt.date = RECONCILIATION_RANGE[1],
 ) -> DataFrame:
+    """Reconciliation rows for report weeks ending in range."""
     return kpis.kpi_finance_reconciliation(layers(spark, data_dir).finance_reconciliation, start, end)
 
 
 def kpi_cold_chain_excursion(
     spark: SparkSession, data_dir: str, start: dt.date = EXCURSION_RANGE[0], end: dt.date = EXCURSION_RANGE[1]
 ) -> DataFrame:
+    """Monthly excursion rows whose first-of-month date is in range."""
     return kpis.kpi_cold_chain_excursion(layers(spark, data_dir).cold_chain_monthly, start, end)
 
 
 def kpi_warehouse_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cycle summary ordered by warehouse code."""
     return kpis.kpi_warehouse_cycle_time(layers(spark, data_dir).warehouse_cycle_summary)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean till lines by days between sale day and landing day."""
     return sales.late_arrival_profile(layers(spark, data_dir).pos_clean)
 
 
 def sales_by_outlet_format_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly gross by the outlet format in force at each sale."""
     lay = layers(spark, data_dir)
     return sales.sales_by_outlet_format_asof(lay.sales_lines, lay.outlet_history_versions)
 
 
 def approx_daily_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct baskets per business date and channel."""
     return sales.approx_daily_baskets(layers(spark, data_dir).sales_lines)
 
 
 def approx_monthly_loyalty_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and estimated distinct loyalty members per month and channel."""
     return sales.approx_monthly_loyalty_members(layers(spark, data_dir).feeds.pos_lines)
 
 
 def approx_cycle_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile cycle minutes per warehouse."""
     return warehouse.approx_cycle_quantiles(layers(spark, data_dir).order_cycles)
 
 
 def excursion_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive readings above 8 °C within each trip."""
     return coldchain.excursion_runs(layers(spark, data_dir).telemetry_clean)
 
 
 def gateway_silence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gateway-days in the business calendar with no reading landed."""
     return coldchain.gateway_silence(layers(spark, data_dir).feeds.reefer_readings)
 
 
@@ -205,36 +244,43 @@ def gateway_silence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _job(spark: SparkSession, name: str, data_dir: str):
+    """The raw feeds of ``data_dir`` and the job's output folder below the shared root."""
     lay = layers(spark, data_dir)
     return lay.feeds, job_root(spark, name, data_dir)
 
 
 def sales_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean till lines, sales lines, daily mart and reconciliation; return the daily mart."""
     feeds, root = _job(spark, "sales_marts_refresh", data_dir)
     return jobs.sales_marts_refresh(spark, feeds, root)
 
 
 def cold_chain_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish clean telemetry, trips and the monthly mart; return the monthly mart."""
     feeds, root = _job(spark, "cold_chain_refresh", data_dir)
     return jobs.cold_chain_refresh(spark, feeds, root)
 
 
 def warehouse_cycle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish order cycles and the warehouse summary; return the summary."""
     feeds, root = _job(spark, "warehouse_cycle_refresh", data_dir)
     return jobs.warehouse_cycle_refresh(spark, feeds, root)
 
 
 def master_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three current-state tables; return their row counts."""
     feeds, root = _job(spark, "master_data_refresh", data_dir)
     return jobs.master_data_refresh(spark, feeds, root)
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every clean table, mart and the quality report; return the run summary."""
     feeds, root = _job(spark, "full_refresh_run", data_dir)
     return jobs.full_refresh(spark, feeds, root)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every dashboard result set; return their names and row counts."""
     feeds, root = _job(spark, "dashboard_refresh", data_dir)
     return jobs.dashboard_refresh(spark, feeds, root)
 
@@ -285,24 +331,29 @@ def incremental_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_product_category_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly gross by the product category and brand in force at each sale."""
     lay = layers(spark, data_dir)
     return sales.sales_by_product_category_asof(lay.sales_lines, lay.product_history_versions)
 
 
 def telemetry_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings per gateway by days between reading day and landing day."""
     return coldchain.telemetry_landing_delay(layers(spark, data_dir).telemetry_clean)
 
 
 def order_dispatch_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispatched and on-time current orders per warehouse and order month."""
     lay = layers(spark, data_dir)
     return warehouse.order_dispatch_punctuality(lay.current_orders, lay.feeds.wms_scans)
 
 
 def excursion_duration_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose longest run above 8 °C lasts at least 30 minutes."""
     return coldchain.excursion_duration_breaches(coldchain.excursion_runs(layers(spark, data_dir).telemetry_clean))
 
 
 def outlet_sales_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top outlet's share of gross per business date and channel."""
     return sales.outlet_sales_concentration(layers(spark, data_dir).sales_lines)
 
 
@@ -315,9 +366,11 @@ def product_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_excursion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly excursion rates per route and warehouse."""
     lay = layers(spark, data_dir)
     return coldchain.route_excursion_rates(lay.telemetry_clean, lay.feeds.warehouses)
 
 
 def device_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest gap between consecutive readings per device and day."""
     return coldchain.device_reporting_gaps(layers(spark, data_dir).telemetry_clean)
