@@ -8,8 +8,9 @@ one more piece than that, two similar texts must share one (the pigeonhole
 principle). Texts that share a piece are verified on their full shingle sets.
 
 Sizes fall into bands with a fixed number of pieces each. Pieces that hold
-nothing but shingles of very many documents would match too often; a text passes
-over them as long as it has enough others, which loses no pair.
+nothing but shingles of very many documents would match too often, so every text
+takes its pieces in the order of how many other shingles they hold. Equal pieces
+have equal places in that order, so this loses no pair.
 
 Only groups are asked for, so texts that are known to be connected are not
 compared again: each text is first compared with one other, then with more and
@@ -32,12 +33,12 @@ from chillgrid.llm.common import numbered, without_rows, work_folder, written
 
 #: Shingles are counted in this many cells; a cell is common when this share of the documents falls into it.
 CELLS, COMMON_SHARE = 1 << 20, 0.002
-#: A piece needs this many shingles that are not common.
-LEAST_RARE = 2
 #: Sizes where a new band starts grow by this factor; a band has this many pieces for each shingle that may differ.
-BAND, ROOM = 1.5, 1.5
+BAND, ROOM = 1.5, 1.4
 #: How many texts of a piece are compared with all others of it, in each round after the first.
-FIRST_PIVOTS, MORE_PIVOTS = 4, 8
+FIRST_PIVOTS, MORE_PIVOTS = 4, 16
+#: 64-bit words of the short parity sketch that rules out pairs before their texts are compared.
+WORDS = 16
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 S1, S2 = np.uint64(31), np.uint64(29)
 
@@ -83,6 +84,12 @@ def set_name(hashes: np.ndarray) -> int | None:
     return int(mix(mix(hashes + M1).sum(keepdims=True) ^ np.bitwise_xor.reduce(hashes, keepdims=True)).view(np.int64)[0])
 
 
+def short_sketch(hashes: np.ndarray) -> np.ndarray:
+    """A parity sketch of WORDS words: two sets differ in at least as many shingles as their sketches in bits."""
+    places = ((hashes >> np.uint64(20)) & np.uint64(64 * WORDS - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=64 * WORDS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def band_starts(longest: int = 1 << 40) -> list[int]:
     starts = [1]
     while starts[-1] < longest:
@@ -112,13 +119,9 @@ def piece_keys(hashes: np.ndarray, common: np.ndarray, num: int, den: int) -> np
         pieces = int(ROOM * (top * (den - num) // num)) + (3 if top * (den - num) // num else 1)
         edges = (np.arange(1, pieces, dtype=np.float64) * (2.0**64 / pieces)).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(hashes, edges), [n]])
-        good = np.flatnonzero(np.diff(rare[cuts]) >= LEAST_RARE)
-        if len(good) > differ:
-            chosen = good[: differ + 1]
-        else:
-            full = np.flatnonzero(np.diff(cuts))
-            # Of the pieces that two similar sets share, one is not empty unless this many are.
-            chosen = full if pieces - len(full) < pieces - differ else np.arange(pieces)
+        # Equal pieces have the same place in this order for both sets, so one of them is among the first of both.
+        order = np.lexsort((np.arange(pieces), -np.diff(cuts), -np.diff(rare[cuts])))
+        chosen = order[: differ + 1]
         label = mix(chosen.astype(np.uint64) + np.uint64(band << 48))
         keys.append(mix((parity[cuts[chosen + 1]] ^ parity[cuts[chosen]]) + label))
     return np.concatenate(keys)
@@ -146,7 +149,7 @@ def common_cells(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def profiles(texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
-    """Per row: row_no, id, row_key, n_shingles, node (the same for equal sets, null for empty ones) and piece keys."""
+    """Per row: row_no, id, row_key, n_shingles, node (the same for equal sets, null for empty ones), piece keys and a short sketch."""
     common = common_cells(texts, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,11 +160,12 @@ def profiles(texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
             keys = [piece_keys(s, common, num, den).view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["row_no"], batch["id"], batch["row_key"], pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))],
-                ["row_no", "id", "row_key", "n_shingles", "node", "keys"],
+                 pa.array(keys, pa.list_(pa.int64())), pa.array([short_sketch(s) for s in sets], pa.list_(pa.int64()))],
+                ["row_no", "id", "row_key", "n_shingles", "node", "keys", "sketch"],
             )
 
-    return texts.mapInArrow(run, "row_no long, id long, row_key long, n_shingles long, node long, keys array<long>")
+    schema = "row_no long, id long, row_key long, n_shingles long, node long, keys array<long>, sketch array<long>"
+    return texts.mapInArrow(run, schema)
 
 
 def verified(pairs: DataFrame, texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
@@ -224,28 +228,35 @@ def similar_groups(texts: DataFrame, size: int = 5, num: int = 80, den: int = 10
     shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     members = written(keyed.join(shared, "key").select("key", "node", "least").distinct(), f"{folder}/members")
     groups = written(members.groupBy("node").agg(F.col("node").alias("comp")), f"{folder}/start")
-    one = rows.join(groups, "node", "left_semi").groupBy("node").agg(F.min("row_key").alias("row_key"))
-    bodies = written(texts.select("row_key", "text").join(one, "row_key").select("node", "text"), f"{folder}/texts")
+    words = [F.get(F.first("sketch"), F.lit(i)).alias(f"w{i}") for i in range(WORDS)]
+    nodes = rows.join(groups, "node", "left_semi").groupBy("node").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"), *words)
+    nodes = written(nodes, f"{folder}/nodes")
+    bodies = written(texts.select("row_key", "text").join(nodes.select("row_key", "node"), "row_key").select("node", "text"), f"{folder}/texts")
 
     nearest = members.where("least < node").groupBy("node").agg(F.min("least").alias("a"))
     links = verified(nearest.select("a", F.col("node").alias("b")), bodies, size, num, den)
     groups = connected(groups, links, f"{folder}/0")
+    sketch = ["n", *(f"w{i}" for i in range(WORDS))]
+    apart = sum((F.bit_count(F.col(f"{w}_a").bitwiseXOR(F.col(w))) for w in sketch[1:]), F.lit(0))
+    likely = (F.col("comp") != F.col("comp_a")) & (F.least("n_a", "n") * den >= F.greatest("n_a", "n") * num)
+    likely = likely & (apart * (den + num) <= (F.col("n_a") + F.col("n")) * (den - num))
     pivots, step, open_pieces = FIRST_PIVOTS, 1, members.select("key", "node")
     while True:
         placed = open_pieces.join(groups, "node")
         mixed = placed.groupBy("key").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).where("low < high").select("key")
-        open_pieces = written(placed.join(mixed, "key").select("key", "node", "comp"), f"{folder}/{step}/open")
+        placed = placed.join(mixed, "key").join(nodes.drop("row_key"), "node").select("key", "node", "comp", *sketch)
+        open_pieces = written(placed, f"{folder}/{step}/open")
         if open_pieces.isEmpty():
             break
         # Small groups have larger names as a rule, so they are compared with the rest of their piece first.
         order = Window.partitionBy("key").orderBy(F.desc("comp"), "node")
-        chosen = open_pieces.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
-        chosen = written(chosen.select("key", F.col("node").alias("a"), F.col("comp").alias("comp_a")), f"{folder}/{step}/pivots")
-        pairs = open_pieces.join(chosen, "key").where("comp != comp_a").select(
-            F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")
+        chosen = open_pieces.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots).drop("place")
+        chosen = written(chosen.select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "comp", *sketch))), f"{folder}/{step}/pivots")
+        pairs = open_pieces.join(chosen, (open_pieces["key"] == chosen["key"]) & likely).select(
+            F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")
         ).distinct()
         groups = connected(groups, verified(pairs, bodies, size, num, den), f"{folder}/{step}")
-        done = chosen.select("key", F.col("a").alias("node"))
+        done = chosen.select("key", F.col("node_a").alias("node"))
         open_pieces = open_pieces.select("key", "node").join(done, ["key", "node"], "left_anti")
         pivots, step = pivots * MORE_PIVOTS, step + 1
 
