@@ -81,20 +81,6 @@ def order_value_by_source(current_orders: DataFrame) -> DataFrame:
     )
 
 
-def _current_sql(table: str, key: str) -> str:
-    return f"""
-SELECT * FROM {table}
-QUALIFY ROW_NUMBER() OVER (PARTITION BY {key} ORDER BY CAST(__op_ts AS TIMESTAMPTZ) DESC, __seq DESC) = 1
-    AND __op <> 'D'
-"""
-
-
-# Reference SQL (DuckDB) for the current outlets, products and orders.
-CURRENT_OUTLETS_SQL = _current_sql("outlet_changes", OUTLET_KEY)
-CURRENT_PRODUCTS_SQL = _current_sql("product_changes", PRODUCT_KEY)
-CURRENT_ORDERS_SQL = _current_sql("order_changes", ORDER_KEY)
-
-
 def _history_sql(table: str, key: str, attrs: Sequence[str]) -> str:
     cols = ", ".join(attrs)
     return f"""
@@ -112,19 +98,3 @@ FROM v WHERE __op <> 'D'
 # Reference SQL (DuckDB) for the outlet and product version histories.
 OUTLET_HISTORY_VERSIONS_SQL = _history_sql("outlet_changes", OUTLET_KEY, OUTLET_VERSION_ATTRS)
 PRODUCT_HISTORY_VERSIONS_SQL = _history_sql("product_changes", PRODUCT_KEY, PRODUCT_VERSION_ATTRS)
-
-# Reference SQL (DuckDB) for the current order book by month and source.
-ORDER_VALUE_BY_SOURCE_SQL = f"""
-WITH c AS ({CURRENT_ORDERS_SQL})
-SELECT CAST(date_trunc('month', TRY_CAST(order_date AS DATE)) AS DATE) AS order_month, source_system,
-       CAST(COUNT(*) AS BIGINT) AS orders, SUM(order_value_gross) AS order_value_gross,
-       AVG(order_value_gross) AS average_order_value
-FROM c GROUP BY 1, 2
-"""
-
-# Reference SQL (DuckDB) for the live row counts of the three current-state tables.
-MASTER_DATA_COUNTS_SQL = f"""
-SELECT 'current_outlets' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({CURRENT_OUTLETS_SQL})
-UNION ALL SELECT 'current_products', CAST(COUNT(*) AS BIGINT) FROM ({CURRENT_PRODUCTS_SQL})
-UNION ALL SELECT 'current_orders', CAST(COUNT(*) AS BIGINT) FROM ({CURRENT_ORDERS_SQL})
-"""

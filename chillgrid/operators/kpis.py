@@ -98,97 +98,3 @@ def dashboard_headlines(totals: DataFrame, excursion: DataFrame, cycle: DataFram
     cols = ["gross_sales_crore", "units_sold_eaches", "basket_count", "excursion_rate_pct", "median_cycle_hours"]
     stacked = totals.unionByName(excursion, allowMissingColumns=True).unionByName(cycle, allowMissingColumns=True)
     return stacked.agg(*[F.max(c).alias(c) for c in cols])
-
-
-def _sales_daily_sql() -> str:
-    from chillgrid.operators.sales import SALES_DAILY_SQL
-
-    return SALES_DAILY_SQL
-
-
-def _monthly_sql() -> str:
-    from chillgrid.operators.coldchain import COLD_CHAIN_MONTHLY_SQL
-
-    return COLD_CHAIN_MONTHLY_SQL
-
-
-def _summary_sql() -> str:
-    from chillgrid.operators.warehouse import WAREHOUSE_CYCLE_SUMMARY_SQL
-
-    return WAREHOUSE_CYCLE_SUMMARY_SQL
-
-
-def _recon_sql() -> str:
-    from chillgrid.operators.sales import FINANCE_RECONCILIATION_SQL
-
-    return FINANCE_RECONCILIATION_SQL
-
-
-# Reference SQL (DuckDB) for gross sales by fiscal quarter and channel in the default range.
-KPI_GROSS_SALES_SQL = f"""
-WITH d AS ({_sales_daily_sql()})
-SELECT fiscal_year, fiscal_quarter, channel, SUM(gross_sales) AS gross_sales
-FROM d WHERE business_date BETWEEN DATE '2025-04-01' AND DATE '2026-03-31'
-GROUP BY ALL ORDER BY fiscal_year NULLS LAST, fiscal_quarter NULLS LAST, channel NULLS LAST
-"""
-
-# Reference SQL (DuckDB) for eaches by date and channel in the default range.
-KPI_UNITS_SOLD_SQL = f"""
-WITH d AS ({_sales_daily_sql()})
-SELECT business_date, channel, SUM(units_sold_eaches) AS units_sold_eaches
-FROM d WHERE business_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
-GROUP BY ALL ORDER BY business_date NULLS LAST, channel NULLS LAST
-"""
-
-# Reference SQL (DuckDB) for reconciliation rows of report weeks in the default range.
-KPI_FINANCE_RECONCILIATION_SQL = f"""
-WITH r AS ({_recon_sql()})
-SELECT * FROM r WHERE week_ending BETWEEN DATE '2025-04-01' AND DATE '2026-03-31'
-ORDER BY week_ending NULLS LAST, channel NULLS LAST
-"""
-
-# Reference SQL (DuckDB) for monthly excursion rows in the default range.
-KPI_COLD_CHAIN_EXCURSION_SQL = f"""
-WITH m AS ({_monthly_sql()})
-SELECT * FROM m WHERE month BETWEEN DATE '2025-04-15' AND DATE '2025-12-31'
-ORDER BY month NULLS LAST, warehouse_code NULLS LAST
-"""
-
-# Reference SQL (DuckDB) for the cycle summary ordered by warehouse.
-KPI_WAREHOUSE_CYCLE_TIME_SQL = f"""
-WITH s AS ({_summary_sql()})
-SELECT * FROM s ORDER BY warehouse_code NULLS LAST
-"""
-
-# Reference SQL (DuckDB) for the daily gross trend.
-SALES_DAILY_TREND_SQL = f"""
-WITH d AS ({_sales_daily_sql()})
-SELECT business_date, SUM(gross_sales) AS gross_sales FROM d GROUP BY 1 ORDER BY 1 NULLS LAST
-"""
-
-# Reference SQL (DuckDB) for the headline sales tiles.
-HEADLINE_SALES_TOTALS_SQL = f"""
-WITH d AS ({_sales_daily_sql()})
-SELECT CAST(COALESCE(SUM(gross_sales), 0) / 10000000.0 AS DOUBLE) AS gross_sales_crore,
-       CAST(COALESCE(SUM(units_sold_eaches), 0) AS DOUBLE) AS units_sold_eaches,
-       CAST(COALESCE(SUM(basket_count), 0) AS BIGINT) AS basket_count
-FROM d
-"""
-
-# Reference SQL (DuckDB) for the headline excursion rate.
-HEADLINE_EXCURSION_RATE_SQL = f"""
-WITH m AS ({_monthly_sql()})
-SELECT CAST(COALESCE(AVG(excursion_rate_pct), 0) AS DOUBLE) AS excursion_rate_pct FROM m
-"""
-
-# Reference SQL (DuckDB) for the headline cycle time in hours.
-HEADLINE_CYCLE_HOURS_SQL = f"""
-WITH s AS ({_summary_sql()})
-SELECT CAST(COALESCE(MEDIAN(median_cycle_minutes), 0) / 60.0 AS DOUBLE) AS median_cycle_hours FROM s
-"""
-
-# Reference SQL (DuckDB) for all headline tiles in one row.
-DASHBOARD_HEADLINES_SQL = f"""
-SELECT t.gross_sales_crore, t.units_sold_eaches, t.basket_count, e.excursion_rate_pct, c.median_cycle_hours
-FROM ({HEADLINE_SALES_TOTALS_SQL}) t, ({HEADLINE_EXCURSION_RATE_SQL}) e, ({HEADLINE_CYCLE_HOURS_SQL}) c
-"""

@@ -154,70 +154,3 @@ def quality_report(*parts: DataFrame) -> DataFrame:
         p = p.select(*RESULT_COLUMNS)
         out = p if out is None else out.unionByName(p)
     return out
-
-
-# Reference SQL (DuckDB) for the duplicate-key check, over a view named pos_lines.
-DUPLICATE_POS_KEYS_SQL = """
-SELECT CAST(COUNT(*) - COUNT(DISTINCT txn_id || '|' || CAST(txn_line_no AS VARCHAR)) AS BIGINT) AS duplicate_rows
-FROM pos_lines
-"""
-
-
-def _sql(name: str) -> str:
-    from chillgrid.operators import coldchain, sales, warehouse
-
-    return {"lines": sales.SALES_LINES_SQL, "telemetry": coldchain.TELEMETRY_CLEAN_SQL,
-            "incomplete": warehouse.INCOMPLETE_WMS_ORDERS_SQL}[name]
-
-
-# Reference SQL (DuckDB) for the unresolved-unit check.
-UNRESOLVED_UOM_LINES_SQL = f"""
-WITH l AS ({_sql("lines")})
-SELECT CAST(COALESCE(SUM(unresolved_uom), 0) AS BIGINT) AS unresolved_lines FROM l
-"""
-
-# Reference SQL (DuckDB) for the null-temperature check.
-NULL_TEMPERATURE_READINGS_SQL = f"""
-WITH t AS ({_sql("telemetry")})
-SELECT CAST(COUNT(*) FILTER (WHERE temperature_c IS NULL) AS BIGINT) AS null_readings FROM t
-"""
-
-# Reference SQL (DuckDB) for the four business-rule rows.
-BUSINESS_RULE_CHECKS_SQL = f"""
-WITH v AS (
-  SELECT 1 AS ord, 'duplicate_pos_business_keys' AS check_name, 'pos_transactions' AS feed,
-         (SELECT duplicate_rows FROM ({DUPLICATE_POS_KEYS_SQL})) AS actual,
-         'Duplicate rows are removed in clean_pos' AS details
-  UNION ALL
-  SELECT 2, 'unresolved_uom_lines', 'pos_transactions',
-         (SELECT unresolved_lines FROM ({UNRESOLVED_UOM_LINES_SQL})),
-         'Case rows without reference conversion are excluded from eaches'
-  UNION ALL
-  SELECT 3, 'null_temperature_readings', 'reefer_telemetry',
-         (SELECT null_readings FROM ({NULL_TEMPERATURE_READINGS_SQL})),
-         'Null sensor readings are excluded from excursion calculations'
-  UNION ALL
-  SELECT 4, 'incomplete_wms_orders', 'wms_scan_events',
-         (SELECT incomplete_orders FROM ({_sql("incomplete")})),
-         'Incomplete event sequences are excluded from cycle time'
-)
-SELECT check_name, feed, 'ALL' AS partition, CASE WHEN actual = 0 THEN 'PASS' ELSE 'WARNING' END AS status,
-       CAST(0 AS BIGINT) AS expected, CAST(actual AS BIGINT) AS actual, details
-FROM v ORDER BY ord
-"""
-
-
-def _summary_parts() -> tuple[str, str, str, str]:
-    from chillgrid.operators import coldchain, pos, sales, warehouse
-
-    return pos.POS_CLEAN_SQL, sales.SALES_LINES_SQL, coldchain.COLD_CHAIN_TRIPS_SQL, warehouse.ORDER_CYCLES_SQL
-
-
-# Reference SQL (DuckDB) for the one-row run summary of a full refresh.
-RUN_SUMMARY_SQL = """
-SELECT CAST((SELECT COUNT(*) FROM pos_lines) AS BIGINT) AS raw_pos_rows,
-       CAST((SELECT COUNT(*) FROM ({0})) AS BIGINT) AS clean_pos_rows,
-       CAST((SELECT COUNT(*) FROM ({1})) AS BIGINT) AS valid_sales_lines,
-       CAST((SELECT COUNT(*) FROM ({2})) AS BIGINT) AS observed_cold_chain_trips,
-       CAST((SELECT COUNT(*) FROM ({3})) AS BIGINT) AS complete_wms_orders
-""".format(*_summary_parts())

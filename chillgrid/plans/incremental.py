@@ -1,17 +1,14 @@
 """Incremental jobs: merge change-log extracts into current tables, refresh the daily mart by landing day.
 
-Both jobs apply their input in ascending day order and commit a new table
-version named after the last day applied, so a stopped run resumes at the
-first day after its newest committed version, and re-applying a day changes
-nothing.
-
-Change-log merges keep the newest record per key *including deletes* as
-their state, so an older record arriving later can never override a newer
-one or bring a deleted key back. The merge (newest by change instant, then
-sequence) is associative, commutative and idempotent, so folding several
-consecutive extracts in one commit gives exactly the table that applying
-them one by one would; ``days_per_commit`` only sets how often a version is
-committed.
+Change-log merges commit one extract at a time, in date order. A commit stores
+that extract's records and nothing else, and the current table is the newest
+record per key over all stored extracts, deletes included. So an older record
+that arrives later never wins, a deleted key never comes back, an extract that
+lands late is merged like any other, and a stopped run goes on with the first
+extract it has not stored.
+
+The daily mart applies landing days in order and recomputes only the business
+dates that they touch.
 """
 
 from __future__ import annotations
@@ -25,9 +22,10 @@ from pyspark.sql import types as T
 from chillgrid.operators import cdc, pos, sales
 from chillgrid.operators.dedup import drop_tombstones
 from chillgrid.sources import fs, schemas
-from chillgrid.sources.publish import committed_versions, publish_table, read_published
+from chillgrid.session import run_id
+from chillgrid.sources.publish import VERSION_PREFIX, committed_versions, publish_table, read_published
 
-# Days folded into one committed version when replaying a long history.
+# Landing days folded into one commit of the mart when a long history is replayed.
 BACKFILL_DAYS_PER_COMMIT = 31
 
 
@@ -35,55 +33,38 @@ def _chunks(items: Sequence, size: int) -> list[list]:
     return [list(items[i:i + size]) for i in range(0, len(items), size)]
 
 
-def _pending_days(log: DataFrame, day_col: str, after: str | None) -> list:
-    """Distinct days still to apply, ascending (one value per day, so bounded by the calendar)."""
+def _pending_days(spark: SparkSession, log: DataFrame, day_col: str, applied_root: str) -> list:
+    """Distinct days not applied yet, ascending (one value per day, so bounded by the calendar)."""
     days = log.select(day_col).where(F.col(day_col).isNotNull()).distinct()
-    if after is not None:
-        days = days.where(F.col(day_col) > F.lit(after).cast("date"))
+    versions = committed_versions(spark, applied_root) if fs.exists(spark, applied_root) else []
+    if versions:
+        done = spark.read.schema(f"{day_col} date").parquet(*(f"{applied_root}/{VERSION_PREFIX}{v}" for v in versions))
+        days = days.join(done, day_col, "left_anti")
     return [r[0] for r in days.orderBy(day_col).collect()]
 
 
-def _latest(spark: SparkSession, root: str) -> str | None:
-    versions = committed_versions(spark, root) if fs.exists(spark, root) else []
-    return versions[-1] if versions else None
+def extract_versions(log: DataFrame) -> list[tuple]:
+    """Each extract date with a name that also tells its content, in date order (a row per day)."""
+    content = F.hex(F.expr("bit_xor(xxhash64(*))").bitwiseXOR(F.count("*")))
+    marks = log.groupBy("extract_date").agg(content.alias("content")).collect()
+    return sorted(((r[0], f"{r[0]}-{r[1]}") for r in marks), key=lambda x: x[1] if x[0] else "")
 
 
-def merge_extract(state: DataFrame, extract: DataFrame, key: str) -> DataFrame:
-    """``state`` with one extract merged in: the newest record per key, deletes kept."""
-    return cdc.latest_changes(state.unionByName(extract), key)
+def apply_change_extracts(spark: SparkSession, log: DataFrame, key: str, table_root: str) -> DataFrame:
+    """Merge a change log into the table at ``table_root``, one extract at a time; return the current table.
 
-
-def apply_change_extracts(
-    spark: SparkSession,
-    log: DataFrame,
-    key: str,
-    table_root: str,
-    days_per_commit: int = 1,
-) -> DataFrame:
-    """Merge a change log into ``table_root`` extract day by extract day; return the current table.
-
-    Layout: ``state/v=<day>`` holds the merge state (deletes included) and
-    ``current/v=<day>`` the live rows. Days already committed are skipped;
-    if the last run stopped between the two writes, the current table is
-    republished from the state first.
+    ``log`` holds every extract landed so far. Those already stored with the
+    same content are skipped; one that has changed is stored anew and replaces
+    its earlier version.
     """
-    state_root, current_root = f"{table_root}/state", f"{table_root}/current"
-    applied = _latest(spark, state_root)
-    if applied is not None and _latest(spark, current_root) != applied:
-        publish_table(drop_tombstones(read_published(spark, state_root)), current_root, applied)
-    for chunk in _chunks(_pending_days(log, "extract_date", applied), days_per_commit):
-        extract = log.where(F.col("extract_date").isin(chunk))
-        version = str(chunk[-1])
-        if applied is None:
-            state = cdc.latest_changes(extract, key)
-        else:
-            state = merge_extract(read_published(spark, state_root), extract, key)
-        publish_table(state, state_root, version)
-        publish_table(drop_tombstones(read_published(spark, state_root)), current_root, version)
-        applied = version
-    if applied is None:
-        return drop_tombstones(cdc.latest_changes(log.limit(0), key))
-    return read_published(spark, current_root)
+    stored = set(committed_versions(spark, table_root)) if fs.exists(spark, table_root) else set()
+    versions = extract_versions(log)
+    for day, version in versions:
+        if version not in stored:
+            publish_table(log.where(F.col("extract_date").eqNullSafe(F.lit(day).cast("date"))), table_root, version)
+    paths = [f"{table_root.rstrip('/')}/{VERSION_PREFIX}{version}" for _, version in versions]
+    changes = spark.read.schema(log.schema).parquet(*paths) if paths else log.limit(0)
+    return drop_tombstones(cdc.latest_changes(changes, key))
 
 
 def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -174,7 +155,8 @@ def refresh_sales_step(
         mart = read_published(spark, mart_root).join(dates, _DAY, "left_anti").unionByName(fresh)
     else:
         mart = fresh
-    publish_table(mart, mart_root, version)
+    # A version of its own, so that a repeated step never overwrites the mart it reads.
+    publish_table(mart, mart_root, f"{version}-{run_id()}")
     (clean_out.write.mode("overwrite").option("compression", "zstd").partitionBy(_DAY)
      .parquet(f"{clean_root}/v={version}"))
 
@@ -188,17 +170,17 @@ def incremental_sales_refresh(
 ) -> DataFrame:
     """Refresh ``sales_daily`` landing day by landing day; return the mart after the last day.
 
-    Layout: ``clean/v=<day>/business_date=<d>/`` holds the clean lines of
-    the dates that commit touched, and ``mart/v=<day>`` the whole mart (one
-    row per date and channel). A resumed run starts after the newest
-    committed clean version.
+    Layout: ``clean/v=<run>/business_date=<d>/`` holds the clean lines of the
+    dates that commit touched, ``mart/v=<run>`` the whole mart (one row per date
+    and channel) and ``applied/v=<run>`` the landing days it applied, written
+    last. A resumed run applies every day that is not listed there, also one
+    that landed late.
     """
-    clean_root, mart_root = f"{table_root}/clean", f"{table_root}/mart"
-    applied = _latest(spark, clean_root)
-    for chunk in _chunks(_pending_days(pos_lines, "ingest_date", applied), days_per_commit):
-        version = str(chunk[-1])
+    applied_root = f"{table_root}/applied"
+    for chunk in _chunks(_pending_days(spark, pos_lines, "ingest_date", applied_root), days_per_commit):
+        version = run_id()
         refresh_sales_step(spark, table_root, pos_lines.where(F.col("ingest_date").isin(chunk)), uom_packs, version)
-        applied = version
-    if applied is None:
+        publish_table(spark.createDataFrame([(day,) for day in chunk], "ingest_date date"), applied_root, version)
+    if not fs.exists(spark, applied_root):
         return sales.sales_daily(sales.sales_lines(pos.pos_clean(pos.pos_staging(pos_lines.limit(0))), uom_packs))
-    return read_published(spark, mart_root)
+    return read_published(spark, f"{table_root}/mart")

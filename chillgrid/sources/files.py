@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 from chillgrid.sources import fs
 
 
+# Stands for a quoted empty field while a file is read, since an empty field is NULL.
+_EMPTY_MARK = "\x00empty"
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -81,8 +84,11 @@ def write_lookup_csv(df: DataFrame, path: str) -> None:
 
 
 def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a header CSV lookup with declared column types; empty fields read as NULL."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    """Read a header CSV lookup with declared column types; empty fields read as NULL, quoted empty ones as empty text."""
+    options = _CSV_OPTIONS | {"emptyValue": _EMPTY_MARK, "mode": "FAILFAST"}
+    df = spark.read.schema(schema).options(**options).csv(path)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, "").otherwise(F.col(c)) for c in texts})
 
 
 def export_report_csv(df: DataFrame, path: str) -> None:

@@ -55,6 +55,7 @@ def _inspect_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     import posixpath
 
+    import pyarrow as pa
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
@@ -68,19 +69,24 @@ def _inspect_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 infos = [filesystem.get_file_info(base)]
             _, root_path = pafs.FileSystem.from_uri(_arrow_uri(root))
             for info in infos:
-                if info.type != pafs.FileType.File or info.base_name.startswith(("_", ".")):
+                hidden = info.base_name.startswith(("_", ".")) and not info.base_name.endswith(".parquet")
+                if info.type != pafs.FileType.File or hidden:
                     continue
                 parent = posixpath.dirname(info.path)
                 rel = posixpath.relpath(parent, root_path)
                 is_parquet = info.base_name.endswith(".parquet")
                 readable, rows, error = None, None, None
                 if is_parquet:
-                    try:
-                        with filesystem.open_input_file(info.path) as fh:
+                    # Errors of the store itself (network, permission) stop the job; only a bad footer marks a file as damaged.
+                    with filesystem.open_input_file(info.path) as fh:
+                        fh.seek(max(0, info.size - 8))
+                        fh.read(8)
+                        fh.seek(0)
+                        try:
                             rows = pq.ParquetFile(fh).metadata.num_rows
-                        readable = True
-                    except Exception as exc:
-                        readable, error = False, type(exc).__name__
+                            readable = True
+                        except (pa.ArrowException, OSError) as exc:
+                            readable, error = False, type(exc).__name__
                 spark_path = root.rstrip("/") + "/" + posixpath.relpath(info.path, root_path)
                 out.append((feed, posixpath.basename(parent), rel, info.base_name, spark_path,
                             is_parquet, readable, rows, info.size, error))
@@ -149,18 +155,17 @@ def feed_row_totals(manifest: DataFrame) -> DataFrame:
 def readable_paths(inventory: DataFrame, root: str) -> list[str]:
     """Paths for a quarantined read of one feed.
 
-    A folder whose files are all readable Parquet is passed whole; in a
-    damaged folder only the readable files are listed. The list is bounded by
-    folders plus damaged folders' files, never by rows.
+    A day folder is passed whole when every file below it is readable Parquet;
+    otherwise, and for files directly under ``root``, the readable files are
+    listed. The list is bounded by day folders plus damaged folders' files.
     """
-    per_dir = inventory.groupBy("rel_dir").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("is_parquet") & F.col("readable")).alias("good"),
-    )
-    clean = [r["rel_dir"] for r in per_dir.where(F.col("n") == F.col("good")).select("rel_dir").collect()]
-    damaged = inventory.join(per_dir.where(F.col("n") != F.col("good")), "rel_dir", "left_semi")
-    good_files = [r["path"] for r in damaged.where(F.col("is_parquet") & F.col("readable")).select("path").collect()]
-    return [f"{root}/{d}" if d != "." else root for d in sorted(clean)] + sorted(good_files)
+    top = F.when(F.col("rel_dir") != ".", F.split("rel_dir", "/")[0])
+    good = F.col("is_parquet") & F.col("readable")
+    files = inventory.withColumn("top", top).withColumn("good", good)
+    whole = files.where("top is not null").groupBy("top").agg(F.min("good").alias("whole"))
+    clean = [r["top"] for r in whole.where("whole").select("top").collect()]
+    single = files.join(whole.where("whole"), "top", "left_anti").where("good")
+    return [f"{root}/{d}" for d in sorted(clean)] + sorted(r["path"] for r in single.select("path").collect())
 
 
 def quarantine_read(

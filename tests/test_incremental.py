@@ -35,9 +35,8 @@ def order_log(spark):
     ])
 
 
-@pytest.mark.parametrize("per_commit", [1, 2, 31])
-def test_merge_equals_current_state(spark, tmp_path, order_log, per_commit):
-    out = incremental.apply_change_extracts(spark, order_log, "order_number", str(tmp_path / "t"), per_commit)
+def test_merge_equals_current_state(spark, tmp_path, order_log):
+    out = incremental.apply_change_extracts(spark, order_log, "order_number", str(tmp_path / "t"))
     _same(out, cdc.current_state(order_log, "order_number"))
     assert {r["order_number"]: r["order_value_gross"] for r in out.collect()} == {"A": 2.0}
 
@@ -51,10 +50,39 @@ def test_merge_resumes_and_reapplies(spark, tmp_path, order_log):
     again = incremental.apply_change_extracts(spark, order_log, "order_number", root)
     _same(full, cdc.current_state(order_log, "order_number"))
     _same(again, full)
-    state = cdc.latest_changes(order_log, "order_number")
-    extract = order_log.where(F.col("extract_date") == d("2025-01-04"))
-    _same(incremental.merge_extract(incremental.merge_extract(state, extract, "order_number"), extract, "order_number"),
-          state)
+
+
+def test_late_and_changed_extracts_are_merged(spark, tmp_path, order_log):
+    root = str(tmp_path / "t")
+    without = order_log.where(F.col("extract_date") != d("2025-01-02"))
+    incremental.apply_change_extracts(spark, without, "order_number", root)
+    late = incremental.apply_change_extracts(spark, order_log, "order_number", root)
+    assert [r["order_value_gross"] for r in late.collect()] == [2.0]
+    changed = order_log.withColumn("order_value_gross", F.when(F.col("__seq") == 2, 5.0).otherwise(F.col("order_value_gross")))
+    assert [r["order_value_gross"] for r in incremental.apply_change_extracts(spark, changed, "order_number", root).collect()] == [5.0]
+
+
+def test_mart_survives_a_stop_after_every_write(spark, tmp_path, data_root, monkeypatch):
+    raw = spark.read.schema(schemas.POS_LINES).parquet(f"{data_root}/odd/pos_lines.parquet")
+    uom = spark.read.schema(schemas.UOM_PACKS).parquet(f"{data_root}/odd/uom_packs.parquet")
+    root, publish = str(tmp_path / "m"), incremental.publish_table
+    days = [r[0] for r in raw.select("ingest_date").distinct().orderBy("ingest_date").limit(3).collect()]
+    incremental.incremental_sales_refresh(spark, raw.where(F.col("ingest_date") == days[2]), uom, root)
+    seen = raw.where(F.col("ingest_date").isin(days))
+    for folder in ("mart", "applied"):
+        def stopping(df, table, version, folder=folder):
+            if table.endswith("applied") and folder == "mart":
+                raise KeyboardInterrupt
+            publish(df, table, version)
+            if table.endswith(folder):
+                raise KeyboardInterrupt
+
+        monkeypatch.setattr(incremental, "publish_table", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            incremental.incremental_sales_refresh(spark, seen, uom, root)
+    monkeypatch.setattr(incremental, "publish_table", publish)
+    mart = incremental.incremental_sales_refresh(spark, seen, uom, root)
+    assert_same_rows(mart, sales.sales_daily(sales.sales_lines(pos.pos_clean(pos.pos_staging(seen)), uom)).toPandas())
 
 
 def test_incremental_mart_tracks_every_day(spark, tmp_path, data_root):

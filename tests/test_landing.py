@@ -146,3 +146,31 @@ def test_single_files_read_like_folders(spark, tmp_path, data_root):
     assert by_file.exceptAll(by_folder).count() == 0 and by_folder.exceptAll(by_file).count() == 0
     assert by_folder.where("partition_date != dt").count() == 0
     assert by_folder.count() == scans.count()
+
+
+def test_damage_anywhere_below_a_feed_is_set_aside(spark, tmp_path):
+    """Damaged files in a subfolder, under the feed root and with a hidden name; readable ones beside them are read."""
+    root = tmp_path / "raw" / "pos_transactions"
+    for place, n in (("d=1", 3), ("d=2", 4), ("d=2/late", 5)):
+        spark.range(n).coalesce(1).write.parquet(str(root / place / "x"))
+        part = next((root / place / "x").glob("part-*.parquet"))
+        part.rename(root / place / "good.parquet")
+    (root / "good.parquet").write_bytes((root / "d=1" / "good.parquet").read_bytes())
+    for bad in ("bad.parquet", "d=2/late/bad.parquet", "d=2/_bad.parquet"):
+        (root / bad).write_bytes(b"not a table file, made up for the test")
+    inventory = landing.file_inventory(spark, str(tmp_path), ["pos_transactions"]).cache()
+    files = landing.parquet_files(inventory)
+    assert {r["file_name"] for r in files.where("not readable").collect()} == {"bad.parquet", "_bad.parquet"}
+    paths = landing.readable_paths(inventory, str(root))
+    assert spark.read.schema("id long").parquet(*paths).count() == 3 + 4 + 5 + 3
+
+
+def test_lookup_csv_keeps_empty_text(spark, tmp_path):
+    from chillgrid.sources import files
+
+    df = spark.createDataFrame([(1, ""), (2, None), (3, ' a,"b"\n'), (4, '""')], "k int, v string")
+    files.write_lookup_csv(df, f"{tmp_path}/lookup")
+    files.export_report_csv(df, f"{tmp_path}/report")
+    for name in ("lookup", "report"):
+        found = {r["k"]: r["v"] for r in files.read_lookup_csv(spark, f"{tmp_path}/{name}", df.schema).collect()}
+        assert found == {1: "", 2: None, 3: ' a,"b"\n', 4: '""'}

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from chillgrid.operators import cdc, coldchain, pos, sales
 from chillgrid.plans import queries as q
+from tests.support import assert_same_rows
 
 
 def test_dedup_is_idempotent_and_unique(spark, data_root):
@@ -75,8 +76,8 @@ def test_excursion_runs_cover_hot_readings(spark, data_root):
 
 def test_approximations_within_bounds(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    approx = q.approx_daily_baskets(spark, folder)
-    exact = q.sales_daily(spark, folder).select(
+    approx = q.approx_daily_baskets(spark, f"{data_root}/sf0.1")
+    exact = q.sales_daily(spark, f"{data_root}/sf0.1").select(
         F.col("business_date").alias("d"), F.col("channel").alias("c"), "basket_count")
     cond = (F.col("business_date") == F.col("d")) & F.col("channel").eqNullSafe(F.col("c"))
     joined = approx.join(exact, cond, "full")
@@ -95,22 +96,24 @@ def test_approximations_within_bounds(spark, data_root):
             assert sum(x >= v for x in values) >= (1 - qv - 0.01) * n
 
 
-def test_join_fallbacks_agree_with_broadcast(spark, data_root):
-    from chillgrid.operators import joins
+def test_joins_agree_without_broadcast(spark, data_root):
+    folder = f"{data_root}/odd"
+    names = ("sales_by_outlet_format_asof", "sales_by_product_category_asof", "warehouse_cycle_summary", "sales_daily")
+    small = {n: getattr(q, n)(spark, folder).toPandas() for n in names}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name, rows in small.items():
+            assert_same_rows(getattr(q, name)(spark, folder), rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
-    lay = q.layers(spark, f"{data_root}/odd")
-    lines, versions = lay.sales_lines, lay.outlet_history_versions
-    dim = versions.select(F.col("outlet_code").alias("v_code"), F.col("valid_from").alias("v_from"),
-                          F.col("valid_to").alias("v_to"), F.col("outlet_format").alias("v_format"))
-    facts = lines.select("txn_id", "txn_line_no", "outlet_code", "event_ts_utc")
-    residual = (F.col("v_from") <= F.col("event_ts_utc")) & (F.col("v_to").isNull() | (F.col("event_ts_utc") < F.col("v_to")))
-    small = joins.skew_safe_join(facts, dim, "outlet_code", "v_code", residual, "left")
-    salted = joins.skew_safe_join(facts, dim, "outlet_code", "v_code", residual, "left", max_rows=0, salts=4,
-                                  salt_source=["txn_id", "txn_line_no"])
-    assert small.exceptAll(salted).count() == 0 and salted.exceptAll(small).count() == 0
-    packs = lay.feeds.uom_packs.select("sku_code", "eaches_per_case")
-    a = joins.lookup_join(facts.join(lines.select("txn_id", "txn_line_no", "sku_code"), ["txn_id", "txn_line_no"]),
-                          packs, "sku_code")
-    b = joins.lookup_join(facts.join(lines.select("txn_id", "txn_line_no", "sku_code"), ["txn_id", "txn_line_no"]),
-                          packs, "sku_code", max_rows=0)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+def test_approximate_loyalty_members(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    found = {(r["month"], r["channel"]): r["approx_members"] for r in q.approx_monthly_loyalty_members(spark, folder).collect()}
+    raw = spark.read.parquet(f"{folder}/pos_lines.parquet").where("loyalty_id is not null and event_ts is not null")
+    month = F.trunc(F.to_date(F.from_utc_timestamp(F.to_timestamp("event_ts"), "Asia/Kolkata")), "month")
+    exact = raw.groupBy(month.alias("month"), "channel").agg(F.count_distinct("loyalty_id").alias("n")).collect()
+    assert len(found) == len(exact)
+    assert all(abs(found[r["month"], r["channel"]] - r["n"]) <= 0.05 * r["n"] for r in exact)
