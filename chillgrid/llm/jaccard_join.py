@@ -130,14 +130,17 @@ def piece_keys(hashes: np.ndarray, common: np.ndarray, num: int, den: int) -> np
 def common_cells(texts: DataFrame, size: int) -> np.ndarray:
     """Cells into which shingles of at least COMMON_SHARE of all documents fall.
 
-    Cells that only one document of a task falls into are not counted there.
+    A task leaves out cells below half that share of its own documents, so a cell
+    is surely found from one and a half times the share on. The cells only order
+    the pieces, so which ones are found changes no result.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, shingles = np.zeros(CELLS, np.int32), Shingles(size)
+        cells, shingles, seen = np.zeros(CELLS, np.int32), Shingles(size), 0
         for batch in slices(batches, "text"):
+            seen += batch.num_rows
             for text in batch["text"].to_pylist():
                 cells[np.unique((shingles.of(text) & np.uint64(CELLS - 1)).astype(np.int64))] += 1
-        least = max(2, int(cells.max() * 0.001))
+        least = max(2, COMMON_SHARE / 2 * seen)
         found = np.flatnonzero(cells >= least)
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(cells[found])], ["cell", "n"])
 
