@@ -12,6 +12,8 @@ from chillgrid.session import shared_root
 
 #: A row number holds its partition above these bits and its place in the partition below them.
 PLACE_BITS = 33
+#: Spark setting that removes a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def work_folder(df: DataFrame, job: str) -> str:
@@ -20,8 +22,18 @@ def work_folder(df: DataFrame, job: str) -> str:
 
 
 def written(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written to ``path`` and read back, so that a lost executor repeats nothing before it."""
-    df.write.option("compression", "zstd").parquet(path)
+    """``df`` written to ``path`` and read back, so that a lost executor repeats nothing before it.
+
+    Nothing reads the shuffle files of the write afterwards, so they go with it
+    instead of filling the disks until the driver collects garbage.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, None)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.unset(SHUFFLE_CLEANUP) if before is None else conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
