@@ -50,31 +50,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> S1)
 
 
-class Shingles:
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Like np.unique, which is several times slower on short arrays of hashes."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
+def shingles(text: str, size: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's word shingles.
 
     Words are runs without white space of ASCII, with A-Z in lower case. A text
     with fewer words than a shingle is one shingle; without words it has none.
     """
-
-    def __init__(self, size: int):
-        self._size, self._words = size, {}
-
-    def of(self, text: str) -> np.ndarray:
-        words = text.encode("utf-8", "surrogatepass").lower().split()
-        if len(self._words) > 500_000:
-            self._words.clear()
-        known = self._words
-        for w in set(words).difference(known):
-            known[w] = xxhash.xxh3_64_intdigest(w)
-        h = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        n = min(self._size, len(h))
-        if not n:
-            return h
-        runs = np.full(len(h) - n + 1, n, np.uint64)
-        for k in range(n):
-            runs = mix(runs * M2 + h[k : len(h) - n + 1 + k])
-        return np.unique(runs)
+    words = text.encode("utf-8", "surrogatepass").lower().split()
+    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    n = min(size, len(h))
+    if not n:
+        return h
+    runs = np.full(len(h) - n + 1, n, np.uint64)
+    for k in range(n):
+        runs = mix(runs * M2 + h[k : len(h) - n + 1 + k])
+    return sorted_distinct(runs)
 
 
 def set_name(hashes: np.ndarray) -> int | None:
@@ -135,11 +131,11 @@ def common_cells(texts: DataFrame, size: int) -> np.ndarray:
     the pieces, so which ones are found changes no result.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, shingles, seen = np.zeros(CELLS, np.int32), Shingles(size), 0
+        cells, seen = np.zeros(CELLS, np.int32), 0
         for batch in slices(batches, "text"):
             seen += batch.num_rows
             for text in batch["text"].to_pylist():
-                cells[np.unique((shingles.of(text) & np.uint64(CELLS - 1)).astype(np.int64))] += 1
+                cells[(shingles(text, size) & np.uint64(CELLS - 1)).astype(np.int64)] += 1  # counts a repeated cell once
         least = max(2, COMMON_SHARE / 2 * seen)
         found = np.flatnonzero(cells >= least)
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(cells[found])], ["cell", "n"])
@@ -156,9 +152,8 @@ def profiles(texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
     common = common_cells(texts, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles(size)
         for batch in slices(batches, "text"):
-            sets = [shingles.of(t) for t in batch["text"].to_pylist()]
+            sets = [shingles(t, size) for t in batch["text"].to_pylist()]
             nodes = [set_name(s) for s in sets]
             keys = [piece_keys(s, common, num, den).view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -174,16 +169,16 @@ def profiles(texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
 def verified(pairs: DataFrame, texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
     """Those ``pairs`` (a, b) of nodes whose sets are similar; ``texts`` has one text per node."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, last, first = Shingles(size), None, np.zeros(0, np.uint64)
+        last, first = None, np.zeros(0, np.uint64)
         for batch in batches:
             a, b = batch["a"].to_pylist(), batch["b"].to_pylist()
             keep = []
             for i, node in enumerate(a):
                 if node != last:
-                    last, first = node, shingles.of(batch["text_a"][i].as_py())
-                other = shingles.of(batch["text_b"][i].as_py())
+                    last, first = node, shingles(batch["text_a"][i].as_py(), size)
+                other = shingles(batch["text_b"][i].as_py(), size)
                 both = len(first) + len(other)
-                shared = both - len(np.union1d(first, other))
+                shared = both - len(sorted_distinct(np.concatenate([first, other])))
                 keep.append(den * shared >= num * (both - shared))
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
