@@ -196,6 +196,8 @@ def connected(groups: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     comp = lambda x: groups.select(F.col("node").alias(x), F.col("comp").alias(f"comp_{x}"))
     edges = links.join(comp("a"), "a").join(comp("b"), "b").where("comp_a != comp_b").select("comp_a", "comp_b").distinct()
     edges = written(edges.union(edges.select("comp_b", "comp_a")).distinct(), f"{folder}/edges")
+    if edges.isEmpty():
+        return groups
     names = written(edges.groupBy(F.col("comp_a").alias("old")).agg(F.least(F.min("comp_b"), F.min("comp_a")).alias("new")), f"{folder}/names-0")
     for step in range(1, 10_000):
         near = edges.join(names, edges["comp_b"] == names["old"]).groupBy(F.col("comp_a").alias("old")).agg(F.min("new").alias("near"))
