@@ -38,6 +38,19 @@ CONTEXT_WORDS = {
 CONTEXT = 40
 #: Score of a span confirmed by its pattern, by a checksum, and what a context word adds.
 PATTERN_SCORE, CHECKSUM_SCORE, CONTEXT_SCORE = 0.6, 0.8, 0.2
+#: Card numbers inside a longer run of digits: unbroken, in groups of four (with a last short group, from the
+#: first group on, up to the last group), and several of 16 digits without anything between them.
+FOURS = r"(?<![0-9])[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}"
+CARDS_WITHIN = (
+    r"(?<![0-9])[0-9]{16,19}(?![0-9])",
+    FOURS + r"\1[0-9]{1,3}(?![0-9])",
+    FOURS + r"(?![0-9])",
+    FOURS + r"(?![ -]?[0-9])",
+    r"(?<![0-9])(?=(?:[0-9]{16})++(?![0-9]))[0-9]{16}|\G(?<=[0-9]{16})[0-9]{16}",
+)
+#: The start of a phone match with so many digits, up to a space or hyphen; and a card number that follows it.
+PHONE_START = r"^\+(?:[^0-9]*[0-9]){%d}(?=[).]*[ -])"
+CARD_NEXT = r"^[ -]*(?:[0-9]{16,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])"
 OCTETS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"
 
 
@@ -115,21 +128,49 @@ def mask_pii(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every confirmed span of ``text_col`` replaced by its kind, such as ``[EMAIL]``.
 
     Kinds are replaced one after another, phone numbers before the addresses
-    that can lie inside them. A null text stays null.
+    that can lie inside them. A run of digits that fails as a whole is searched
+    again for the card or phone numbers in it, since numbers side by side match
+    as one. A null text stays null.
     """
     text = F.col(text_col)
     for kind in ("email", "phone", "card", "ip", "iban"):
-        text = let(text, _masker(kind))
+        text = let(text, lambda t: _replaced(t, PATTERNS[kind], kind, WITHIN.get(kind, lambda hit: hit)))
     return docs.withColumn(text_col, text)
 
 
-def _masker(kind: str) -> Callable[[Column], Column]:
-    def masked(text: Column) -> Column:
-        return let(F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)), lambda hits: rebuilt(text, hits))
+def _replaced(text: Column, pattern: str, kind: str, failed: Callable[[Column], Column] = lambda hit: hit) -> Column:
+    """``text`` with the name of ``kind`` for each confirmed match of ``pattern`` and ``failed`` of each other match."""
 
-    def rebuilt(text: Column, hits: Column) -> Column:
-        shown = F.transform(hits, lambda h: F.when(CONFIRM[kind](h), F.lit(f"[{kind.upper()}]")).otherwise(h))
-        pieces = F.zip_with(F.split(text, PATTERNS[kind], -1), shown, lambda gap, hit: F.concat(gap, F.coalesce(hit, F.lit(""))))
+    def rebuilt(hits: Column) -> Column:
+        shown = F.transform(hits, lambda h: F.when(CONFIRM[kind](h), F.lit(f"[{kind.upper()}]")).otherwise(failed(h)))
+        pieces = F.zip_with(F.split(text, pattern, -1), shown, lambda gap, hit: F.concat(gap, F.coalesce(hit, F.lit(""))))
         return F.when(F.size(hits) > 0, F.array_join(pieces, "")).otherwise(text)
 
-    return masked
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), rebuilt)
+
+
+def _cards_within(hit: Column) -> Column:
+    """A failed run of digits with the card numbers in it replaced."""
+    text = hit
+    for pattern in CARDS_WITHIN:
+        text = let(text, lambda t: _replaced(t, pattern, "card"))
+    return F.when(F.char_length(hit) > 16, text).otherwise(hit)
+
+
+def _phone_within(hit: Column) -> Column:
+    """A failed phone match with the number at its start replaced.
+
+    The number ends where a card number begins, or else takes in as many groups of digits as a phone number can have.
+    """
+    starts = F.array(*(F.regexp_extract(hit, PHONE_START % n, 0) for n in range(15, 7, -1)))
+    rest = lambda start: F.substr(hit, F.char_length(start) + 1)
+    before_card = lambda start: CONFIRM["card"](F.regexp_extract(rest(start), CARD_NEXT, 0))
+
+    def cut(found: Column) -> Column:
+        start = F.coalesce(F.get(F.filter(found, before_card), F.lit(0)), F.get(found, F.lit(0)))
+        return let(start, lambda s: F.coalesce(F.concat(F.lit("[PHONE]"), rest(s)), hit))
+
+    return F.when(F.char_length(hit) > 16, let(F.filter(starts, lambda s: s != ""), cut)).otherwise(hit)
+
+
+WITHIN = {"card": _cards_within, "phone": _phone_within}

@@ -117,6 +117,27 @@ def test_mask(docs):
     assert pii.mask_pii(docs).columns == docs.columns and pii.mask_pii(docs).where("text is null").count() == 1
 
 
+#: Numbers made up for the test, as they stand side by side in a text and as they are masked.
+SIDE_BY_SIDE = {
+    "4111111111111111 5500000000000004": "[CARD] [CARD]",
+    "41111111111111115500000000000004": "[CARD][CARD]",
+    "4111 1111 1111 1111 5500 0000 0000 0004": "[CARD] [CARD]",
+    "4111111111111112 5500000000000004 end": "4111111111111112 [CARD] end",
+    "2024 4111-1111-1111-1111 123": "2024 [CARD] 123",
+    "2025 4111 1111 1111 1111": "2025 [CARD]",
+    "4111111111111111 190.137.223.204": "[CARD] [IP]",
+    "+1 (826) 555-4081 190.137.223.204 on": "[PHONE] [IP] on",
+    "+1 826 555 4081 4111 1111 1111 1111": "[PHONE] [CARD]",
+    "+1 826 555 4081 4111111111111112": "[PHONE] 4111111111111112",
+    "1234567890123456789012345 +12345678901234567": "1234567890123456789012345 +12345678901234567",
+}
+
+
+def test_numbers_side_by_side_are_masked(spark):
+    rows = spark.createDataFrame([(t, t) for t in SIDE_BY_SIDE], "doc_id string, text string")
+    assert {r["doc_id"]: r["text"] for r in pii.mask_pii(rows).collect()} == SIDE_BY_SIDE
+
+
 def test_no_rows(nothing, tmp_path):
     assert license_scan.scan_licenses(nothing).count() == 0
     assert secret_scan.secret_report(nothing, f"{tmp_path}/ledger").count() == 0
