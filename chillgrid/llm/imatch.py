@@ -2,9 +2,9 @@
 
 The lexicon holds the terms that a chosen share of all documents contain. A
 fingerprint has one hash of a document's sorted terms for the whole lexicon and
-one for each of several random parts of it, from a half to a small share. Equal
-texts agree in all of them; edited texts agree in those parts that the edit did
-not touch. All steps are SQL.
+one for each of several random parts of it, from a half to one term in a thousand.
+Equal texts agree in all of them; edited texts agree in those parts that the edit
+did not touch, which are the small parts if a long text changed much. All steps are SQL.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from chillgrid.llm.common import let
 #: Shares of all documents between which a term belongs to the lexicon. A lexicon has at most
 #: (mean number of distinct terms in a document) / LEAST_SHARE terms, however many documents there are.
 LEAST_SHARE, MOST_SHARE = 0.004, 0.25
-#: Random parts of the lexicon keep one term in 2, 4, ... 2 ** HALVINGS, with PARTS_EACH parts of each size.
-HALVINGS, PARTS_EACH = 6, 3
+#: The lexicon is halved at random HALVINGS times in a row, and this PARTS_EACH times over; each half is a part. One row
+#: of halvings takes HALVINGS bits of a term's hash.
+HALVINGS, PARTS_EACH = 10, 12
 #: Texts are put in order in at most this many ranges of ids, of about ROWS_A_RANGE rows.
 MOST_RANGES, ROWS_A_RANGE, KNOTS = 65_536, 1_000, 256
 
@@ -40,19 +41,23 @@ def lexicon(docs: DataFrame, text_col: str = "text", least: float = LEAST_SHARE,
 def fingerprint(text: Column, terms: list[str]) -> Column:
     """Hashes of a text's terms as an array: all its terms, then each part of the lexicon (null without a term in it)."""
     part = lambda kept: F.when(F.size(kept) > 0, F.xxhash64(kept))
+    a_hash = 64 // HALVINGS
 
-    def hashes(known: Column) -> list[Column]:
-        out = []
-        for size in range(1, HALVINGS + 1):
-            for k in range(PARTS_EACH):
-                shift = (size * PARTS_EACH + k) * 2
-                out.append(part(F.filter(known, lambda h: F.shiftrightunsigned(h, shift).bitwiseAND(2**size - 1) == 0)))
+    def halved(known: Column, bit: int, left: int) -> Column:
+        half = F.filter(known, lambda h: F.shiftrightunsigned(h, bit).bitwiseAND(1) == 0)
+        return let(half, lambda kept: F.concat(F.array(part(kept)), halved(kept, bit + 1, left - 1)) if left > 1 else F.array(part(kept)))
+
+    def hashes(known: Column, parts: int) -> list[Column]:
+        out = [halved(known, k * HALVINGS, HALVINGS) for k in range(min(parts, a_hash))]
+        if parts > a_hash:
+            again = F.array_sort(F.transform(known, lambda h: F.xxhash64(h)))
+            out.append(let(again, lambda h: F.concat(*hashes(h, parts - a_hash))))
         return out
 
     def of(all_terms: Column) -> Column:
         inside = F.filter(all_terms, lambda t: t.isin(terms)) if terms else F.array().cast("array<string>")
         known = F.array_sort(F.transform(inside, lambda t: F.xxhash64(t)))
-        return let(known, lambda h: F.array(F.xxhash64(F.array_sort(all_terms)), *hashes(h)))
+        return let(known, lambda h: F.concat(F.array(F.xxhash64(F.array_sort(all_terms))), *hashes(h, PARTS_EACH)))
 
     return let(terms_of(text), of)
 

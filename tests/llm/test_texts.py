@@ -5,6 +5,8 @@ import gzip
 import hashlib
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from chillgrid.llm import imatch, quality, warc_archive
 from tests import support
@@ -28,6 +30,15 @@ def test_edited_texts(docs, table_docs):
                 assert found[doc_id]["near_edited"] == 1
 
 
+def test_edited_texts_of_any_length_are_nearer_than_other_texts(spark):
+    """Of every length from some twenty words on, nine in ten texts are nearer to their edited version than to the next text."""
+    found = imatch.edit_report(spark.read.parquet(f"{support.data_root()}/sf0.01/documents.parquet").repartition(4)).where("n_chars >= 128")
+    nearer = found.groupBy(F.least(F.floor(F.log2("n_chars")), F.lit(12)).alias("length")).agg(
+        F.count("*").alias("n"), F.avg((F.col("near_edited") > F.col("near_next")).cast("int")).alias("share"))
+    rows = nearer.where("n >= 30").collect()
+    assert len(rows) >= 4 and all(r["share"] >= 0.9 for r in rows), rows
+
+
 def test_repeated_and_null_ids_are_fingerprinted(docs, nothing):
     assert imatch.edit_report(docs).count() == docs.count()
     assert imatch.edit_report(nothing).count() == 0
