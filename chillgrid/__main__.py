@@ -3,8 +3,8 @@
     python -m chillgrid --tables /data/tables --out /data/published
     spark-submit --py-files chillgrid.zip chillgrid/__main__.py --landing /data/landing --out /data/published
 
-``--tables`` reads a folder with one Parquet dataset per table; ``--landing``
-audits a landing zone first and loads only readable files. The run summary is
+``--tables`` reads a folder with one Parquet dataset per table, ``--landing`` a
+landing zone; both audit the event files first and load only readable ones. The run summary is
 printed when the job ends.
 """
 
@@ -16,7 +16,6 @@ from pyspark.sql import SparkSession
 
 from chillgrid.plans import jobs
 from chillgrid.session import pin_utc
-from chillgrid.sources.tables import read_raw_feeds
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -30,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("chillgrid-full-refresh").config("spark.ui.enabled", "false").getOrCreate()
     pin_utc(spark)
     if args.tables:
-        summary = jobs.full_refresh(spark, read_raw_feeds(spark, args.tables), args.out)
+        summary = jobs.run_from_tables(spark, args.tables, args.out)
     else:
         summary = jobs.run_from_landing_zone(spark, args.landing, args.out)
     summary.show(truncate=False)

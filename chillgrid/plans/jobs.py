@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chillgrid.functions.calendar import build_fiscal_calendar
 from chillgrid.operators import coldchain, kpis, pos, quality, sales, warehouse
 from chillgrid.plans.layers import Layers
 from chillgrid.session import run_id
@@ -123,11 +124,12 @@ def full_refresh(
 ) -> DataFrame:
     """Stage, clean, build every mart and the quality report; return the one-row run summary.
 
-    Stops before writing when till, telemetry or scan input is empty.
-    ``file_checks`` are the landing-zone audit rows, when the feeds came from
-    one. The quality report and the summary are also exported as header CSV.
+    ``file_checks`` are the rows of a file audit, when the feeds passed one.
+    Without an audit, the job stops before writing when till, telemetry or scan
+    input is empty; audited files may be without rows. The quality report and the summary are also exported as header CSV.
     """
-    require_rows(pos_lines=feeds.pos_lines, reefer_readings=feeds.reefer_readings, wms_scans=feeds.wms_scans)
+    if file_checks is None:
+        require_rows(pos_lines=feeds.pos_lines, reefer_readings=feeds.reefer_readings, wms_scans=feeds.wms_scans)
     pub = _publisher(spark, out_root, version)
     lay = Layers(feeds)
 
@@ -139,6 +141,11 @@ def full_refresh(
         "current_products": lambda: lay.current_products,
         "current_orders": lambda: lay.current_orders,
         "order_cycles": lambda: warehouse.order_cycles(feeds.wms_scans),
+        "fiscal_calendar": lambda: build_fiscal_calendar(spark),
+        "uom_packs": lambda: feeds.uom_packs,
+        "warehouses": lambda: feeds.warehouses,
+        "carriers": lambda: feeds.carriers,
+        "finance_weekly": lambda: feeds.finance_weekly,
     })
     clean_pos, clean_tel, cycles = t["pos_clean"], t["telemetry_clean"], t["order_cycles"]
     t = pub.put_all({
@@ -247,6 +254,12 @@ def landing_quality_report(
     return report
 
 
+def run_from_tables(spark: SparkSession, data_dir: str, out_root: str, version: str | None = None) -> DataFrame:
+    """The end-to-end job over a table folder: audit the event tables' files, then the full refresh of the readable ones."""
+    feeds, file_checks = landing.read_audited_tables(spark, data_dir)
+    return full_refresh(spark, feeds, out_root, file_checks, version)
+
+
 def run_from_landing_zone(spark: SparkSession, zone_root: str, out_root: str, version: str | None = None) -> DataFrame:
     """The end-to-end job over a landing zone: audit, quarantine, then the full refresh.
 

@@ -274,9 +274,9 @@ def master_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every clean table, mart and the quality report; return the run summary."""
-    feeds, root = _job(spark, "full_refresh_run", data_dir)
-    return jobs.full_refresh(spark, feeds, root)
+    """Audit the event files, publish every clean, reference and mart table and the quality report; return the run summary."""
+    pin_utc(spark)
+    return jobs.run_from_tables(spark, data_dir, job_root(spark, "full_refresh_run", data_dir))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ always read and written by Spark tasks.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +29,35 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p)]
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Every file at or below ``path``, empty ones included, without those whose name or folder Spark's readers skip."""
+    fs, p = _fs_and_path(spark, path)
+    top, found = fs.getFileStatus(p).getPath().toString(), []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        name = files.next().getPath().toString()
+        parts = name[len(top):].split("/")
+        if not any(x.startswith(".") or (x.startswith("_") and "=" not in x) for x in parts):
+            found.append(name)
+    return sorted(found)
+
+
+def parquet_footer_error(spark: SparkSession, path: str) -> str | None:
+    """Short name of the error that the Parquet footer of ``path`` gives, or None.
+
+    A file that cannot be opened at all (network, permission) raises instead.
+    """
+    fs, p = _fs_and_path(spark, path)
+    fs.open(p).close()
+    hadoop = spark.sparkContext._jvm.org.apache.parquet.hadoop
+    try:
+        source = hadoop.util.HadoopInputFile.fromPath(p, spark.sparkContext._jsc.hadoopConfiguration())
+        hadoop.ParquetFileReader.open(source).close()
+    except Py4JJavaError as exc:
+        return exc.java_exception.getClass().getSimpleName()
+    return None
+
+
 def is_spark_dataset(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds the ``_SUCCESS`` marker of a committed Spark write."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

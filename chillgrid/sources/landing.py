@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from chillgrid.operators import quality
 from chillgrid.session import ensure_checkpoint_dir
 from chillgrid.sources import files, fs, schemas
-from chillgrid.sources.tables import RawFeeds
+from chillgrid.sources.tables import RawFeeds, TableFolder
 
 INVENTORY_SCHEMA = (
     "feed string, partition string, rel_dir string, file_name string, path string, "
@@ -224,6 +224,33 @@ def load_audited_feeds(spark: SparkSession, zone_root: str, audit: Audit) -> dic
     return out
 
 
+def read_audited_tables(spark: SparkSession, data_dir: str) -> tuple[TableFolder, DataFrame]:
+    """The tables of a folder without the unreadable files of the event tables, and one check row per such file.
+
+    Raises ``MissingFeedError`` when an event table has no readable file.
+    Spark's own readers open the files, so any store that holds the tables will
+    do. Files that give rows are readable; the driver opens only the others, to
+    tell damaged files from empty ones.
+    """
+    opened, damaged, counts = {}, [], []
+    for table, (feed, _) in schemas.FEED_FOLDERS.items():
+        root = f"{data_dir.rstrip('/')}/{table}.parquet"
+        found = fs.data_files(spark, root)
+        scan = spark.read.schema(schemas.TABLES[table]).option("ignoreCorruptFiles", "true").parquet(root)
+        with_rows = {r[0].replace(":///", ":/") for r in scan.select("_metadata.file_path").distinct().collect()}
+        errors = {path: fs.parquet_footer_error(spark, path) for path in found if path.replace(":///", ":/") not in with_rows}
+        bad = {path: error for path, error in errors.items() if error}
+        damaged += [(feed, *path.split("/")[-2:], False, error) for path, error in sorted(bad.items())]
+        if bad:
+            good = [path for path in found if path not in bad]
+            counts.append((feed, len(good)))
+            if good:
+                opened[table] = spark.read.schema(schemas.TABLES[table]).option("basePath", root).parquet(*good)
+    quality.check_required_feeds(spark.createDataFrame(counts, "feed string, readable_files long"))
+    inventory = spark.createDataFrame(damaged, "feed string, partition string, file_name string, readable boolean, error string")
+    return TableFolder(spark, data_dir, opened), quality.parquet_readable_check(inventory)
+
+
 def write_feeds(spark: SparkSession, feeds: RawFeeds, zone_root: str) -> DataFrame:
     """Write the three event feeds to day folders and record the manifest; returns the manifest.
 

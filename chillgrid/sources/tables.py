@@ -37,10 +37,10 @@ class TableFolder:
     tables does not pay for listing all ten. Attributes match ``RawFeeds``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, opened: dict[str, DataFrame] | None = None):
         self._spark = spark
         self._dir = data_dir
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = dict(opened or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES:
