@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,21 @@ def numbered(docs: DataFrame, path: str) -> DataFrame:
     return written(docs.select(F.monotonically_increasing_id().alias("row_no"), F.struct("*").alias("doc")), path)
 
 
+def densely_numbered(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """``rows`` stored with a column ``index`` from 0 without gaps, and their number.
+
+    Only the number of rows of each partition passes through the driver.
+    """
+    stored = written(rows.withColumn("row_no", F.monotonically_increasing_id()), path)
+    run = F.shiftright("row_no", PLACE_BITS)
+    sizes = sorted(tuple(r) for r in stored.groupBy(run.alias("run")).count().collect())
+    starts = [0, *accumulate(n for _, n in sizes)]
+    first = stored.sparkSession.createDataFrame([(k, s) for (k, _), s in zip(sizes, starts)], "run long, first long")
+    place = F.col("row_no").bitwiseAND((1 << PLACE_BITS) - 1)
+    numbered = stored.withColumn("run", run).join(F.broadcast(first), "run")
+    return numbered.withColumn("index", F.col("first") + place).drop("run", "first", "row_no"), starts[-1]
+
+
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents of ``numbered`` rows whose ``row_no`` is not in ``dropped``, with their own columns."""
     return rows.join(dropped.select("row_no"), "row_no", "left_anti").select("doc.*")

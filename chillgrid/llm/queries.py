@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chillgrid.llm import bpe, exact_dedup, imatch, jaccard_join, license_scan, packing, pii, quality, secret_scan, warc_archive
+from chillgrid.llm import (
+    bpe, exact_dedup, imatch, jaccard_join, license_scan, packing, pii, quality, secret_scan, substring_dedup, warc_archive, whitening,
+)
 from chillgrid.llm.common import work_folder
 
 
@@ -74,3 +76,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document."""
     return quality.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every usable embedding."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 20-word passages that stand earlier."""
+    found = substring_dedup.without_repeated_passages(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
