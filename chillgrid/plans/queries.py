@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from chillgrid.operators import cdc, coldchain, kpis, sales, warehouse
+from chillgrid.operators import cdc, closing, coldchain, integrity, kpis, sales, warehouse
 from chillgrid.plans import incremental, jobs
 from chillgrid.plans.layers import Layers
 from chillgrid.session import job_root, pin_utc, run_id
@@ -374,3 +374,46 @@ def route_excursion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest gap between consecutive readings per device and day."""
     return coldchain.device_reporting_gaps(layers(spark, data_dir).telemetry_clean)
+
+
+def sales_close_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross per business date and channel as known on the day, up to three days later, and now."""
+    lay = layers(spark, data_dir)
+    return closing.sales_close_completeness(lay.pos_staging, lay.feeds.uom_packs)
+
+
+def finance_variance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each legacy report row's gap to trusted sales: late landings, repeated lines and the rest."""
+    lay = layers(spark, data_dir)
+    return closing.finance_variance_bridge(lay.pos_staging, lay.feeds.uom_packs, lay.feeds.finance_weekly)
+
+
+def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes in the clean tables that their master tables lack, with the rows that hold them."""
+    lay = layers(spark, data_dir)
+    return integrity.missing_codes(
+        {
+            "sales_lines": (lay.sales_lines, ["outlet_code", "sku_code"]),
+            "wms_scans": (lay.feeds.wms_scans.dropDuplicates(["scan_id"]), ["sku_code", "warehouse_code", "order_number"]),
+            "telemetry_clean": (lay.telemetry_clean, ["warehouse_code"]),
+            "current_orders": (lay.current_orders, ["outlet_code", "warehouse_code"]),
+            "current_outlets": (lay.current_outlets, ["warehouse_code"]),
+        },
+        {
+            "outlet_code": lay.current_outlets,
+            "sku_code": lay.current_products,
+            "warehouse_code": lay.feeds.warehouses,
+            "order_number": lay.current_orders,
+        },
+    )
+
+
+def batch_recall_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product batch with the outlets whose orders it was scanned for."""
+    lay = layers(spark, data_dir)
+    return warehouse.batch_recall_trace(lay.feeds.wms_scans, lay.current_orders, lay.current_outlets)
+
+
+def warehouse_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and mean minutes between consecutive handling stages per warehouse."""
+    return warehouse.warehouse_stage_times(layers(spark, data_dir).feeds.wms_scans)
