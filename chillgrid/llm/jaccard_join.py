@@ -39,6 +39,8 @@ BAND, ROOM = 1.5, 1.4
 FIRST_PIVOTS, MORE_PIVOTS = 4, 16
 #: 64-bit words of the short parity sketch that rules out pairs before their texts are compared.
 WORDS = 16
+#: Sets that a task remembers at most, so as not to give their keys again.
+MOST_SEEN, NO_KEYS = 1_000_000, np.zeros(0, np.int64)
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 S1, S2 = np.uint64(31), np.uint64(29)
 
@@ -148,14 +150,20 @@ def common_cells(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def profiles(texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
-    """Per row: row_no, id, row_key, n_shingles, node (the same for equal sets, null for empty ones), piece keys and a short sketch."""
+    """Per row: row_no, id, row_key, n_shingles, node (the same for equal sets, null for empty ones), piece keys (at least once per node) and a short sketch."""
     common = common_cells(texts, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = set()  # copies of a set in one task give its keys once
         for batch in slices(batches, "text"):
+            if len(seen) > MOST_SEEN:
+                seen.clear()
             sets = [shingles(t, size) for t in batch["text"].to_pylist()]
             nodes = [set_name(s) for s in sets]
-            keys = [piece_keys(s, common, num, den).view(np.int64) for s in sets]
+            keys = []
+            for node, s in zip(nodes, sets, strict=True):
+                keys.append(NO_KEYS if node in seen else piece_keys(s, common, num, den).view(np.int64))
+                seen.add(node)
             yield pa.RecordBatch.from_arrays(
                 [batch["row_no"], batch["id"], batch["row_key"], pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array([short_sketch(s) for s in sets], pa.list_(pa.int64()))],
@@ -225,8 +233,9 @@ def similar_groups(texts: DataFrame, size: int = 5, num: int = 80, den: int = 10
     texts = texts.withColumn("row_key", F.xxhash64("id", "text"))  # finds a row again, also if it gets another number when read anew
     rows = written(profiles(texts, size, num, den), f"{folder}/profiles")
     keyed = rows.where("node is not null").select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    members = written(keyed.join(shared, "key").select("key", "node", "least").distinct(), f"{folder}/members")
+    piece = Window.partitionBy("key")  # one shuffle finds the shared pieces and their members
+    shared = keyed.select("key", "node", F.min("node").over(piece).alias("least"), F.max("node").over(piece).alias("most")).where("least < most")
+    members = written(shared.select("key", "node", "least").distinct(), f"{folder}/members")
     groups = written(members.groupBy("node").agg(F.col("node").alias("comp")), f"{folder}/start")
     words = [F.get(F.first("sketch"), F.lit(i)).alias(f"w{i}") for i in range(WORDS)]
     nodes = rows.join(groups, "node", "left_semi").groupBy("node").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"), *words)
