@@ -62,12 +62,3 @@ def is_spark_dataset(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds the ``_SUCCESS`` marker of a committed Spark write."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
-
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to overwrite a folder that is not an earlier Spark output.
-
-    Replacing a dataset in full is the point of an overwrite, but a typo in a
-    path must not wipe an unrelated folder.
-    """
-    if exists(spark, path) and not is_spark_dataset(spark, path):
-        raise FileExistsError(f"{path} exists and is not a Spark dataset; refusing to replace it")

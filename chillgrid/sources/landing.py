@@ -2,7 +2,8 @@
 
 Layout of a landing zone root::
 
-    raw/<feed>/<part_col>=<value>/*.parquet      event feeds, several files per day
+    raw/<feed>/<part_col>=<value>/*.parquet      event feeds, several files per day; feeds written
+                                                 by this module have a version folder in between
     raw/erp_cdc/<log>/extract_date=<day>/        change logs (never audited)
     reference/<lookup>.csv                       header-CSV lookups
     _manifest/expected_partitions.csv            files, rows and bytes per feed partition
@@ -18,17 +19,20 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chillgrid.operators import quality
 from chillgrid.session import ensure_checkpoint_dir
 from chillgrid.sources import files, fs, schemas
+from chillgrid.sources.publish import current_folder
 from chillgrid.sources.tables import RawFeeds, TableFolder
 
 INVENTORY_SCHEMA = (
-    "feed string, partition string, rel_dir string, file_name string, path string, "
-    "is_parquet boolean, readable boolean, row_count bigint, size_bytes bigint, error string"
+    "feed string, partition string, rel_dir string, file_name string, root string, path string, "
+    "is_parquet boolean, readable boolean, row_count bigint, size_bytes bigint, modified bigint, error string"
 )
 
 MANIFEST_PATH = "_manifest/expected_partitions.csv"
@@ -55,7 +59,6 @@ def _inspect_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     import posixpath
 
-    import pyarrow as pa
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
@@ -88,28 +91,35 @@ def _inspect_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         except (pa.ArrowException, OSError) as exc:
                             readable, error = False, type(exc).__name__
                 spark_path = root.rstrip("/") + "/" + posixpath.relpath(info.path, root_path)
-                out.append((feed, posixpath.basename(parent), rel, info.base_name, spark_path,
-                            is_parquet, readable, rows, info.size, error))
+                out.append((feed, posixpath.basename(parent), rel, info.base_name, root, spark_path,
+                            is_parquet, readable, rows, info.size, info.mtime_ns, error))
         yield pd.DataFrame(out, columns=[c.split()[0] for c in INVENTORY_SCHEMA.split(", ")])
 
 
+def folder_inventory(spark: SparkSession, roots: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per file below each ``(feed, folder)``: partition folder, footer rows, size, readability."""
+    entries = []
+    for feed, root in roots:
+        entries += [(feed, root, f"{root}/{name}", is_dir) for name, is_dir in fs.list_dir(spark, root)]
+    listing = spark.createDataFrame(entries, "feed string, root string, entry string, is_dir boolean")
+    slices = max(1, min(len(entries), spark.sparkContext.defaultParallelism * 4))
+    return listing.repartition(slices).mapInPandas(_inspect_entries, INVENTORY_SCHEMA)
+
+
 def file_inventory(spark: SparkSession, zone_root: str, feeds: Sequence[str]) -> DataFrame:
-    """One row per file under each feed folder: partition folder, footer rows, size, readability.
+    """The files of each feed folder of a landing zone.
 
     ``readable`` and ``row_count`` are set for ``.parquet`` files only; other
     files are listed with ``is_parquet`` false so a quarantined read can tell
     whether a folder holds anything else.
     """
-    entries = []
+    roots = []
     for feed in feeds:
-        root = feed_root(zone_root, feed)
-        for name, is_dir in fs.list_dir(spark, root):
-            entries.append((feed, root, f"{root}/{name}", is_dir))
-    listing = spark.createDataFrame(entries, "feed string, root string, entry string, is_dir boolean")
-    slices = max(1, min(len(entries), spark.sparkContext.defaultParallelism * 4))
-    listing = listing.repartition(slices)
-    inventory = listing.mapInPandas(_inspect_entries, INVENTORY_SCHEMA)
-    return inventory.withColumn("row_count", F.col("row_count").cast("bigint"))
+        try:
+            roots.append((feed, current_folder(spark, feed_root(zone_root, feed))))
+        except FileNotFoundError:  # a first write that has not finished is no feed yet
+            continue
+    return folder_inventory(spark, roots)
 
 
 def parquet_files(inventory: DataFrame) -> DataFrame:
@@ -168,17 +178,55 @@ def readable_paths(inventory: DataFrame, root: str) -> list[str]:
     return [f"{root}/{d}" for d in sorted(clean)] + sorted(r["path"] for r in single.select("path").collect())
 
 
+def skipped_by_spark(path: Column) -> Column:
+    """Files whose name Spark's readers take for a hidden one."""
+    name = F.element_at(F.split(path, "/"), -1)
+    return name.startswith(".") | (name.startswith("_") & ~name.contains("="))
+
+
+def read_by_path(paths: DataFrame, schema: T.StructType, part_col: str) -> DataFrame:
+    """Rows of the Parquet files listed in ``paths`` (path, partition), whatever their names.
+
+    Tasks open the files themselves, one row group at a time; a column that a
+    file lacks is null. The partition column comes from the folder name.
+    """
+    fields = [f for f in schema.fields if f.name != part_col]
+    arrow = paths.sparkSession.createDataFrame([], T.StructType(fields)).toArrow().schema
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        for listed in batches:
+            for path, partition in zip(listed["path"].to_pylist(), listed["partition"].to_pylist(), strict=True):
+                filesystem, name = pafs.FileSystem.from_uri(_arrow_uri(path))
+                with filesystem.open_input_file(name) as fh:
+                    for rows in pq.ParquetFile(fh).iter_batches():
+                        known = rows.schema.names
+                        columns = [rows[f.name].cast(f.type) if f.name in known else pa.nulls(len(rows), f.type) for f in arrow]
+                        yield pa.RecordBatch.from_arrays([*columns, pa.array([partition] * len(rows), pa.string())], [*arrow.names, part_col])
+
+    out = T.StructType([*fields, T.StructField(part_col, T.StringType())])
+    value = F.url_decode(F.regexp_extract(part_col, "=(.*)$", 1))
+    value = F.when(value != "__HIVE_DEFAULT_PARTITION__", value).cast(schema[part_col].dataType)
+    return paths.select("path", "partition").mapInArrow(load, out).withColumn(part_col, value).select(*schema.names)
+
+
 def quarantine_read(
-    spark: SparkSession, zone_root: str, feed: str, inventory: DataFrame, schema, part_col: str
+    spark: SparkSession, zone_root: str, feed: str, inventory: DataFrame, schema: T.StructType, part_col: str
 ) -> DataFrame:
     """Every row of every readable file of ``feed``, with the partition column from the folder.
 
     Unreadable files are left where they are and never opened by the scan;
-    their readable siblings are loaded.
+    their readable siblings are loaded, also those whose names Spark would skip.
     """
-    root = feed_root(zone_root, feed)
-    paths = readable_paths(inventory.where(F.col("feed") == feed), root)
-    return files.read_partitioned_feed(spark, root, schema, paths)
+    own = inventory.where(F.col("feed") == feed)
+    top = own.select("root").first()
+    root = top["root"] if top else feed_root(zone_root, feed)
+    hidden = own.where(F.col("is_parquet") & F.col("readable") & skipped_by_spark(F.col("path")))
+    seen = own.where(~(F.col("is_parquet") & F.col("readable") & skipped_by_spark(F.col("path"))))
+    rows = files.read_partitioned_feed(spark, root, schema, readable_paths(seen, root)).select(*schema.names)
+    return rows if hidden.isEmpty() else rows.unionByName(read_by_path(hidden, schema, part_col))
 
 
 @dataclass
@@ -241,11 +289,10 @@ def read_audited_tables(spark: SparkSession, data_dir: str) -> tuple[TableFolder
         errors = {path: fs.parquet_footer_error(spark, path) for path in found if path.replace(":///", ":/") not in with_rows}
         bad = {path: error for path, error in errors.items() if error}
         damaged += [(feed, *path.split("/")[-2:], False, error) for path, error in sorted(bad.items())]
-        if bad:
-            good = [path for path in found if path not in bad]
-            counts.append((feed, len(good)))
-            if good:
-                opened[table] = spark.read.schema(schemas.TABLES[table]).option("basePath", root).parquet(*good)
+        good = [path for path in found if path not in bad]
+        counts.append((feed, len(good)))
+        if bad and good:
+            opened[table] = spark.read.schema(schemas.TABLES[table]).option("basePath", root).parquet(*good)
     quality.check_required_feeds(spark.createDataFrame(counts, "feed string, readable_files long"))
     inventory = spark.createDataFrame(damaged, "feed string, partition string, file_name string, readable boolean, error string")
     return TableFolder(spark, data_dir, opened), quality.parquet_readable_check(inventory)

@@ -17,10 +17,13 @@ from chillgrid.sources import fs
 VERSION_PREFIX = "v="
 
 
-def publish_table(df: DataFrame, table_root: str, version: str, partition_by: str | None = None) -> str:
-    """Write ``df`` as version ``version`` of the table at ``table_root``; returns its folder."""
+def publish_table(df: DataFrame, table_root: str, version: str, partition_by: str | None = None, most_rows: int = 0) -> str:
+    """Write ``df`` as version ``version`` of the table at ``table_root``; returns its folder.
+
+    With ``most_rows``, no file holds more rows than that.
+    """
     path = f"{table_root.rstrip('/')}/{VERSION_PREFIX}{version}"
-    writer = df.write.mode("overwrite").option("compression", "zstd")
+    writer = df.write.mode("overwrite").option("compression", "zstd").option("maxRecordsPerFile", most_rows)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -43,6 +46,26 @@ def current_version_path(spark: SparkSession, table_root: str) -> str:
     return f"{table_root.rstrip('/')}/{VERSION_PREFIX}{versions[-1]}"
 
 
+def current_folder(spark: SparkSession, root: str) -> str:
+    """The newest committed version below ``root``, or ``root`` itself when files were landed there directly.
+
+    Raises ``FileNotFoundError`` when the only versions are unfinished ones.
+    """
+    versions = committed_versions(spark, root)
+    if versions:
+        return f"{root.rstrip('/')}/{VERSION_PREFIX}{versions[-1]}"
+    if any(n.startswith(VERSION_PREFIX) for n, _ in fs.list_dir(spark, root)):
+        raise FileNotFoundError(f"no committed version of {root}")
+    return root
+
+
+def check_own(spark: SparkSession, root: str) -> None:
+    """Refuse to publish into a folder that holds other files, so that a wrong path hides nothing."""
+    others = [n for n, _ in fs.list_dir(spark, root) if not n.startswith((VERSION_PREFIX, "_", "."))]
+    if others and not fs.is_spark_dataset(spark, root):
+        raise FileExistsError(f"{root} holds other files, such as {others[0]}; refusing to publish there")
+
+
 def read_published(spark: SparkSession, table_root: str) -> DataFrame:
     """The newest committed version of a published table."""
     return spark.read.parquet(current_version_path(spark, table_root))

@@ -103,12 +103,30 @@ def test_partitioned_write_round_trip(spark, tmp_path, data_root):
     pos = spark.read.schema(schemas.POS_LINES).parquet(f"{data_root}/sf0.001/pos_lines.parquet")
     root = str(tmp_path / "pos_transactions")
     files.write_partitioned_feed(pos, root, "ingest_date")
-    files.write_partitioned_feed(pos, root, "ingest_date")
+    folder = files.write_partitioned_feed(pos, root, "ingest_date")
     back = files.read_partitioned_feed(spark, root, schemas.POS_LINES)
     assert back.exceptAll(pos).count() == 0 and pos.exceptAll(back).count() == 0
-    sample = [f for f in os.listdir(root) if f.startswith("ingest_date=")][0]
-    inner = [f for f in os.listdir(f"{root}/{sample}") if f.endswith(".parquet")][0]
-    assert "ingest_date" not in spark.read.parquet(f"{root}/{sample}/{inner}").columns
+    sample = [f for f in os.listdir(folder) if f.startswith("ingest_date=")][0]
+    inner = [f for f in os.listdir(f"{folder}/{sample}") if f.endswith(".parquet")][0]
+    assert "ingest_date" not in spark.read.parquet(f"{folder}/{sample}/{inner}").columns
+
+
+def test_stopped_write_keeps_the_earlier_feed(spark, tmp_path):
+    """A write that stops midway, here by a failing row, changes nothing for readers; the next one replaces the feed."""
+    root = str(tmp_path / "raw" / "wms_scan_events")
+    scans = _scans(spark, 4, "2025-01-01").withColumn("dt", F.lit(d("2025-01-01")))
+    broken = scans.withColumn("scan_id", F.when(F.col("order_number") == "O3", F.raise_error(F.lit("stopped"))).otherwise(F.col("scan_id")))
+    _write_file(spark, scans.drop("dt"), f"{root}/v=0/dt=2025-01-01", "part-0.parquet")  # what a first write may leave behind
+    with pytest.raises(FileNotFoundError):
+        files.read_partitioned_feed(spark, root, schemas.WMS_SCANS)
+    assert landing.file_inventory(spark, str(tmp_path), ["wms_scan_events"]).count() == 0
+    files.write_partitioned_feed(scans, root, "dt")
+    with pytest.raises(Exception, match="stopped"):
+        files.write_partitioned_feed(broken, root, "dt")
+    assert files.read_partitioned_feed(spark, root, schemas.WMS_SCANS).count() == 4
+    files.write_partitioned_feed(scans.limit(1), root, "dt")
+    assert files.read_partitioned_feed(spark, root, schemas.WMS_SCANS).count() == 1
+    assert landing.build_manifest(landing.file_inventory(spark, str(tmp_path), ["wms_scan_events"])).first()["row_count"] == 1
 
 
 def test_writer_refuses_foreign_folder(spark, tmp_path):
@@ -135,7 +153,7 @@ def test_lookup_csv_round_trip(spark, tmp_path):
 def test_single_files_read_like_folders(spark, tmp_path, data_root):
     scans = spark.read.schema(schemas.WMS_SCANS).parquet(f"{data_root}/sf0.001/wms_scans.parquet")
     root = str(tmp_path / "wms")
-    files.write_partitioned_feed(scans, root, "dt")
+    root = files.write_partitioned_feed(scans, root, "dt")
     paths = sorted(
         os.path.join(root, day, f)
         for day in os.listdir(root) if day.startswith("dt=")
@@ -174,3 +192,23 @@ def test_lookup_csv_keeps_empty_text(spark, tmp_path):
     for name in ("lookup", "report"):
         found = {r["k"]: r["v"] for r in files.read_lookup_csv(spark, f"{tmp_path}/{name}", df.schema).collect()}
         assert found == {1: "", 2: None, 3: ' a,"b"\n', 4: '""'}
+
+
+def test_files_with_hidden_names_are_read(spark, tmp_path):
+    """Spark skips names that start with an underscore or a dot; their rows are loaded all the same, in both layouts."""
+    folder = str(tmp_path / "raw" / "wms_scan_events" / "dt=2025-01-02")
+    _write_file(spark, _scans(spark, 3, "2025-01-02"), folder, "a.parquet")
+    _write_file(spark, _scans(spark, 4, "2025-01-02").drop("operator_id", "qty_cases"), folder, "_b.parquet")
+    _write_file(spark, _scans(spark, 5, "2025-01-02").select("dock_door", "scan_id", "event_ts"), folder, ".c.parquet")
+    inventory = landing.file_inventory(spark, str(tmp_path), ["wms_scan_events"])
+    found = landing.quarantine_read(spark, str(tmp_path), "wms_scan_events", inventory, schemas.WMS_SCANS, "dt")
+    assert found.schema == schemas.WMS_SCANS and found.where(F.col("dt") == d("2025-01-02")).count() == 12
+    assert found.where("event_ts is not null and scan_id is not null").count() == 12
+
+
+def test_event_table_without_files_stops_the_refresh(spark, tmp_path, data_root):
+    for table in ("pos_lines", "reefer_readings"):
+        shutil.copy(f"{data_root}/sf0.001/{table}.parquet", tmp_path / f"{table}.parquet")
+    (tmp_path / "wms_scans.parquet").mkdir()
+    with pytest.raises(quality.MissingFeedError, match="wms_scan_events"):
+        landing.read_audited_tables(spark, str(tmp_path))
