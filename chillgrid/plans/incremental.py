@@ -1,70 +1,116 @@
-"""Incremental jobs: merge change-log extracts into current tables, refresh the daily mart by landing day.
+"""Incremental jobs: merge change-log extracts into current tables, keep the daily mart of every landing day.
 
-Change-log merges commit one extract at a time, in date order. A commit stores
-that extract's records and nothing else, and the current table is the newest
-record per key over all stored extracts, deletes included. So an older record
-that arrives later never wins, a deleted key never comes back, an extract that
-lands late is merged like any other, and a stopped run goes on with the first
-extract it has not stored.
+Both go on where a stopped run ended, and both can be run again over the same
+input without changing anything.
 
-The daily mart applies landing days in order and recomputes only the business
-dates that they touch.
+A current table is split by a hash of its key. Each extract is one commit that
+writes only the parts its keys fall into; all other parts keep their files. The
+table holds the newest record per key, deletes included, so an older record that
+arrives later never wins and a deleted key never comes back.
+
+The daily mart is stored as it was after each landing day. A pass over several
+landing days computes all of these states at once, from the span of days in
+which each version of a till line was the newest, and reads only business dates
+that the new lines touch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chillgrid.operators import cdc, pos, sales
+from chillgrid.operators import cdc, closing, pos, sales
 from chillgrid.operators.dedup import drop_tombstones
-from chillgrid.sources import fs, schemas
 from chillgrid.session import run_id
-from chillgrid.sources.publish import VERSION_PREFIX, committed_versions, publish_table, read_published
+from chillgrid.sources import fs, schemas
+from chillgrid.sources.publish import VERSION_PREFIX, committed_versions, publish_table
+
+#: Parts of a current table, and landing days whose mart states one pass computes together.
+PARTS, DAYS_PER_PASS = 32, 92
+_PART = "part"
+
+
+def day_contents(log: DataFrame, day_col: str) -> dict:
+    """Each day of ``log`` with a mark that changes when its rows do (a row per day)."""
+    mark = F.concat_ws("-", F.count("*").cast("string"), F.hex(F.bit_xor(F.xxhash64("*"))))
+    return dict(log.groupBy(day_col).agg(mark).collect())
+
 
-# Landing days folded into one commit of the mart when a long history is replayed.
-BACKFILL_DAYS_PER_COMMIT = 31
+class CurrentTable:
+    """The stored state of a change log: which extracts it holds, and the newest folder of each part."""
 
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, parts: int = PARTS):
+        self.spark, self.root, self.schema, self.key, self.parts = spark, root.rstrip("/"), schema, key, parts
+        self.contents: dict[str, str] = {}
+        self.touched: dict[str, set[int]] = {}
+        self.folders: dict[int, str] = {}
+        for version in committed_versions(spark, self.root):
+            _, day, content = version.split("_")
+            names = [n for n, is_dir in fs.list_dir(spark, f"{self.root}/{VERSION_PREFIX}{version}") if is_dir and n.startswith(f"{_PART}=")]
+            self._hold(version, day, content, {int(n.split("=")[1]) for n in names})
 
-def _chunks(items: Sequence, size: int) -> list[list]:
-    return [list(items[i:i + size]) for i in range(0, len(items), size)]
+    def _hold(self, version: str, day: str, content: str, parts: set[int]) -> None:
+        self.contents[day], self.touched[day] = content, parts
+        self.folders |= {p: f"{self.root}/{VERSION_PREFIX}{version}/{_PART}={p}" for p in parts}
 
+    def part(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
 
-def _pending_days(spark: SparkSession, log: DataFrame, day_col: str, applied_root: str) -> list:
-    """Distinct days not applied yet, ascending (one value per day, so bounded by the calendar)."""
-    days = log.select(day_col).where(F.col(day_col).isNotNull()).distinct()
-    versions = committed_versions(spark, applied_root) if fs.exists(spark, applied_root) else []
-    if versions:
-        done = spark.read.schema(f"{day_col} date").parquet(*(f"{applied_root}/{VERSION_PREFIX}{v}" for v in versions))
-        days = days.join(done, day_col, "left_anti")
-    return [r[0] for r in days.orderBy(day_col).collect()]
+    def _read(self, parts: Sequence[int]) -> DataFrame:
+        paths = [self.folders[p] for p in sorted(parts) if p in self.folders]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
+    def merge(self, day: str, content: str, changes: DataFrame, parts: set[int]) -> None:
+        """Commit the extract ``changes``, whose keys fall into ``parts``."""
+        self._commit(day, content, self._read(parts).unionByName(changes), parts)
 
-def extract_versions(log: DataFrame) -> list[tuple]:
-    """Each extract date with a name that also tells its content, in date order (a row per day)."""
-    content = F.hex(F.expr("bit_xor(xxhash64(*))").bitwiseXOR(F.count("*")))
-    marks = log.groupBy("extract_date").agg(content.alias("content")).collect()
-    return sorted(((r[0], f"{r[0]}-{r[1]}") for r in marks), key=lambda x: x[1] if x[0] else "")
+    def replace(self, day: str, content: str, log: DataFrame, parts: set[int]) -> None:
+        """Commit an extract that was delivered anew: its old and new parts are built again from ``log``, all extracts held."""
+        parts = parts | self.touched[day]
+        empty = self.spark.createDataFrame([(p,) for p in sorted(parts)], f"{_PART} int")  # a part may lose all its keys
+        self._commit(day, content, log.where(self.part().isin(*parts)), parts, empty)
 
+    def _commit(self, day: str, content: str, records: DataFrame, parts: set[int], also: DataFrame | None = None) -> None:
+        version = f"{run_id()}_{day}_{content}"
+        state = cdc.latest_changes(records, self.key).withColumn(_PART, self.part())
+        if also is not None:
+            state = state.unionByName(also, allowMissingColumns=True)
+        publish_table(state.hint("rebalance", _PART), self.root, version, _PART)
+        self._hold(version, day, content, parts)
 
-def apply_change_extracts(spark: SparkSession, log: DataFrame, key: str, table_root: str) -> DataFrame:
-    """Merge a change log into the table at ``table_root``, one extract at a time; return the current table.
+    def rows(self) -> DataFrame:
+        """The live rows."""
+        return drop_tombstones(self._read(list(self.folders)))
 
-    ``log`` holds every extract landed so far. Those already stored with the
-    same content are skipped; one that has changed is stored anew and replaces
-    its earlier version.
+
+def apply_change_extracts(spark: SparkSession, log: DataFrame, key: str, table_root: str, parts: int = PARTS) -> DataFrame:
+    """Merge a change log into the current table at ``table_root``, one extract at a time; return the live rows.
+
+    ``log`` holds every extract landed so far. Those already merged with the
+    same content are skipped, so a stopped run resumes at the first extract it
+    has not merged. An extract that has changed replaces its earlier content.
     """
-    stored = set(committed_versions(spark, table_root)) if fs.exists(spark, table_root) else set()
-    versions = extract_versions(log)
-    for day, version in versions:
-        if version not in stored:
-            publish_table(log.where(F.col("extract_date").eqNullSafe(F.lit(day).cast("date"))), table_root, version)
-    paths = [f"{table_root.rstrip('/')}/{VERSION_PREFIX}{version}" for _, version in versions]
-    changes = spark.read.schema(log.schema).parquet(*paths) if paths else log.limit(0)
-    return drop_tombstones(cdc.latest_changes(changes, key))
+    table = CurrentTable(spark, f"{table_root}/current", log.schema, key, parts)
+    contents = {str(day): content for day, content in day_contents(log, "extract_date").items()}
+    pending = sorted(day for day, content in contents.items() if table.contents.get(day) != content)
+    if not pending:
+        return table.rows()
+    # One pass deals the pending extracts out to a folder each, so that no merge scans the whole log.
+    name = F.coalesce(F.col("extract_date").cast("string"), F.lit("None"))
+    due = log.withColumn("day", name).where(F.col("day").isin(*pending))
+    staged = publish_table(due.hint("rebalance", "day"), f"{table_root}/extracts", run_id(), "day")
+    touched = dict(due.groupBy("day").agg(F.collect_set(table.part())).collect())
+    for day in pending:
+        if day in table.contents:
+            held = log.where(name.isin(*table.contents))
+            table.replace(day, contents[day], held, set(touched[day]))
+        else:
+            changes = spark.read.schema(log.schema).parquet(f"{staged}/day={day}")
+            table.merge(day, contents[day], changes, set(touched[day]))
+    return table.rows()
 
 
 def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -78,6 +124,7 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> Data
 
 _MARK = "__marker"
 _DAY = "business_date"
+_STATE = "landing_day"
 
 
 def _day_dir(day) -> str:
@@ -90,8 +137,8 @@ def _current_day_paths(spark: SparkSession, root: str) -> dict[str, str]:
     Metadata only: one listing per committed version, one entry per date.
     """
     newest: dict[str, str] = {}
-    for version in committed_versions(spark, root) if fs.exists(spark, root) else []:
-        base = f"{root}/v={version}"
+    for version in committed_versions(spark, root):
+        base = f"{root}/{VERSION_PREFIX}{version}"
         for name, is_dir in fs.list_dir(spark, base):
             if is_dir and name.startswith(f"{_DAY}="):
                 newest[name] = f"{base}/{name}"
@@ -117,70 +164,83 @@ def clean_lines(spark: SparkSession, table_root: str) -> DataFrame:
     return _read_days(spark, paths, _staged_schema(spark))
 
 
-def refresh_sales_step(
-    spark: SparkSession, table_root: str, new_raw: DataFrame, uom_packs: DataFrame, version: str
-) -> None:
-    """Fold newly landed till lines into the clean table and the daily mart, touching only their dates.
-
-    1. A narrow scan (key and business date only) finds the dates holding
-       the current copy of each touched transaction line.
-    2. Those dates, plus the dates of the new lines, are the affected dates;
-       only their partitions are read, re-deduplicated with the new lines
-       and written as this version (a marker row per date lets a date that
-       lost all its lines replace its old version).
-    3. The mart rows of the affected dates are rebuilt from the merged lines;
-       every other date keeps its row. The mart is committed before the clean
-       table, so a resumed run re-applies the step to the same inputs.
+def _mart_schema(spark: SparkSession, uom_packs: DataFrame) -> T.StructType:
+    return sales.sales_daily(sales.sales_lines(spark.createDataFrame([], _staged_schema(spark)), uom_packs.limit(0))).schema
+
+
+def refresh_sales_pass(spark: SparkSession, table_root: str, new_raw: DataFrame, uom_packs: DataFrame, days: list, version: str) -> None:
+    """Fold the lines landed on ``days`` into the clean table, and store the mart as it was after each of them.
+
+    1. A narrow scan (key and business date only) finds the dates that hold
+       the current copy of a line that landed again.
+    2. Those dates and the dates of the new lines are read, and each line's
+       versions get the span of landing days in which they were the newest.
+    3. A landing day touches the dates on which a version begins or ends. Their
+       mart rows are built from the versions in force then. A marker row per
+       touched date replaces a date that lost all its lines.
+    4. The clean lines of the affected dates are written last, so a pass that
+       stops before reads the same input again.
     """
-    clean_root, mart_root = f"{table_root}/clean", f"{table_root}/mart"
-    schema = _staged_schema(spark)
+    clean_root, schema = f"{table_root}/clean", _staged_schema(spark)
     current = _current_day_paths(spark, clean_root)
-    staged = pos.pos_staging(new_raw).withColumn(_DAY, F.to_date("event_ts_local"))
-    keys = staged.select(*pos.LINE_KEY).distinct()
-    index = _read_days(spark, sorted(current.values()), schema).select(
-        *pos.LINE_KEY, F.to_date("event_ts_local").alias(_DAY))
-    old_days = _null_safe_semi(index, keys, pos.LINE_KEY).select(_DAY)
+    staged = pos.pos_staging(new_raw)
+    sold_on = F.to_date("event_ts_local")
+    index = _read_days(spark, sorted(current.values()), schema).select(*pos.LINE_KEY, sold_on.alias(_DAY))
+    old_days = _null_safe_semi(index, staged.select(*pos.LINE_KEY).distinct(), pos.LINE_KEY).select(_DAY)
     # One row per calendar day at most, so this collect is bounded by the history's length.
-    affected = sorted({r[_DAY] for r in old_days.unionByName(staged.select(_DAY)).distinct().collect()},
-                      key=lambda d: (d is None, d))
+    affected = {r[_DAY] for r in old_days.unionByName(staged.select(sold_on.alias(_DAY))).distinct().collect()}
     old_rows = _read_days(spark, [current[_day_dir(d)] for d in affected if _day_dir(d) in current], schema)
-    merged = pos.pos_clean(old_rows.unionByName(staged.drop(_DAY))).withColumn(_DAY, F.to_date("event_ts_local"))
-    markers = spark.createDataFrame([(d, True) for d in affected], T.StructType(
-        [T.StructField(_DAY, T.DateType()), T.StructField(_MARK, T.BooleanType())]))
-    clean_out = merged.withColumn(_MARK, F.lit(None).cast("boolean")).unionByName(markers, allowMissingColumns=True)
-
-    dates = F.broadcast(spark.createDataFrame([(d,) for d in affected if d is not None], f"{_DAY} date"))
-    fresh = sales.sales_daily(sales.sales_lines(merged.drop(_DAY), uom_packs))
-    if fs.exists(spark, mart_root) and committed_versions(spark, mart_root):
-        mart = read_published(spark, mart_root).join(dates, _DAY, "left_anti").unionByName(fresh)
-    else:
-        mart = fresh
-    # A version of its own, so that a repeated step never overwrites the mart it reads.
-    publish_table(mart, mart_root, f"{version}-{run_id()}")
-    (clean_out.write.mode("overwrite").option("compression", "zstd").partitionBy(_DAY)
-     .parquet(f"{clean_root}/v={version}"))
+
+    spans = closing.line_versions(old_rows.unionByName(staged)).withColumn(_DAY, sold_on)
+    changed = F.explode(F.array_distinct(F.array("ingest_date", "replaced_on")))
+    touched = spans.select(changed.alias(_STATE), _DAY).where(F.col(_STATE).isin(*days)).distinct()
+    after = F.col(_STATE) == F.lit(days[-1])  # the state after the last day is that of all lines
+    in_force = (F.col("ingest_date") <= F.col(_STATE)) & (F.col("replaced_on") > F.col(_STATE))
+    in_force = F.col("replaced_on").isNull() & (after | (F.col("ingest_date") <= F.col(_STATE))) | ~after & in_force
+    then = touched.where(F.col(_DAY).isNotNull()).join(spans, _DAY).where(in_force)
+    mart = sales.sales_daily(sales.sales_lines(then, uom_packs, keep=[_STATE]), by=[_STATE])
+    marks = touched.withColumn(_MARK, F.lit(True))
+    publish_table(mart.unionByName(marks, allowMissingColumns=True), f"{table_root}/mart", version)
+
+    lines = spans.where(F.col("replaced_on").isNull()).drop("replaced_on")
+    empty = spark.createDataFrame([(d, True) for d in affected], T.StructType([T.StructField(_DAY, T.DateType()), T.StructField(_MARK, T.BooleanType())]))
+    publish_table(lines.unionByName(empty, allowMissingColumns=True).hint("rebalance", _DAY), clean_root, version, _DAY)
+
+
+def daily_mart(spark: SparkSession, table_root: str, uom_packs: DataFrame, after=None) -> DataFrame:
+    """The stored daily mart as it is now, or as it was ``after`` a landing day."""
+    root, plain = f"{table_root}/mart", _mart_schema(spark, uom_packs)
+    versions = committed_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], plain)
+    full = T.StructType([*plain.fields, T.StructField(_STATE, T.DateType()), T.StructField(_MARK, T.BooleanType()), T.StructField("v", T.StringType())])
+    rows = spark.read.schema(full).option("basePath", root).parquet(*(f"{root}/{VERSION_PREFIX}{v}" for v in versions))
+    if after is not None:
+        rows = rows.where(F.col(_STATE) <= F.lit(after))
+    newest = rows.where(_MARK).groupBy(_DAY).agg(F.max(F.struct("v", _STATE)).alias("newest")).select(_DAY, "newest.*")
+    return rows.where(F.col(_MARK).isNull()).join(newest, [_DAY, "v", _STATE], "left_semi").select(*plain.names)
 
 
 def incremental_sales_refresh(
-    spark: SparkSession,
-    pos_lines: DataFrame,
-    uom_packs: DataFrame,
-    table_root: str,
-    days_per_commit: int = 1,
+    spark: SparkSession, pos_lines: DataFrame, uom_packs: DataFrame, table_root: str, days_per_pass: int = DAYS_PER_PASS
 ) -> DataFrame:
-    """Refresh ``sales_daily`` landing day by landing day; return the mart after the last day.
+    """Bring the stored mart up to date, landing day by landing day; return it as it is after the last.
 
-    Layout: ``clean/v=<run>/business_date=<d>/`` holds the clean lines of the
-    dates that commit touched, ``mart/v=<run>`` the whole mart (one row per date
-    and channel) and ``applied/v=<run>`` the landing days it applied, written
-    last. A resumed run applies every day that is not listed there, also one
-    that landed late.
+    ``pos_lines`` holds every line landed so far. Days already applied are
+    skipped. After every landing day the mart equals ``sales_daily`` over the
+    lines landed up to then, however many days one pass covers: see
+    ``daily_mart``. A day that lands after later ones gets a pass of its own.
     """
     applied_root = f"{table_root}/applied"
-    for chunk in _chunks(_pending_days(spark, pos_lines, "ingest_date", applied_root), days_per_commit):
+    landed = pos_lines.select("ingest_date").where(F.col("ingest_date").isNotNull()).distinct()
+    versions = committed_versions(spark, applied_root)
+    paths = [f"{applied_root}/{VERSION_PREFIX}{v}" for v in versions]
+    done = {r[0] for r in spark.read.schema("ingest_date date").parquet(*paths).collect()} if paths else set()
+    pending = sorted({r[0] for r in landed.collect()} - done)  # a row per calendar day
+    late = [day for day in pending if done and day < max(done)]
+    due = pending[len(late):]
+    for days in [[day] for day in late] + [due[i : i + days_per_pass] for i in range(0, len(due), days_per_pass)]:
         version = run_id()
-        refresh_sales_step(spark, table_root, pos_lines.where(F.col("ingest_date").isin(chunk)), uom_packs, version)
-        publish_table(spark.createDataFrame([(day,) for day in chunk], "ingest_date date"), applied_root, version)
-    if not fs.exists(spark, applied_root):
-        return sales.sales_daily(sales.sales_lines(pos.pos_clean(pos.pos_staging(pos_lines.limit(0))), uom_packs))
-    return read_published(spark, f"{table_root}/mart")
+        refresh_sales_pass(spark, table_root, pos_lines.where(F.col("ingest_date").isin(*days)), uom_packs, days, version)
+        publish_table(spark.createDataFrame([(day,) for day in days], "ingest_date date").coalesce(1), applied_root, version)
+    return daily_mart(spark, table_root, uom_packs)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chillgrid.operators import cdc, closing, coldchain, integrity, kpis, sales, warehouse
 from chillgrid.plans import incremental, jobs
 from chillgrid.plans.layers import Layers
-from chillgrid.session import job_root, pin_utc, run_id
+from chillgrid.session import job_root, pin_utc
 from chillgrid.sources import files, landing
 from chillgrid.sources.tables import read_raw_feeds
 
@@ -310,7 +310,7 @@ def order_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the order change log extract by extract into a current-orders table."""
     feeds, root = _job(spark, "order_changes_merge", data_dir)
     return incremental.apply_change_extracts(
-        spark, feeds.order_changes, cdc.ORDER_KEY, f"{root}/{run_id()}"
+        spark, feeds.order_changes, cdc.ORDER_KEY, root
     )
 
 
@@ -318,16 +318,19 @@ def outlet_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the outlet change log extract by extract into a current-outlets table."""
     feeds, root = _job(spark, "outlet_changes_merge", data_dir)
     return incremental.apply_change_extracts(
-        spark, feeds.outlet_changes, cdc.OUTLET_KEY, f"{root}/{run_id()}"
+        spark, feeds.outlet_changes, cdc.OUTLET_KEY, root
     )
 
 
 def incremental_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay till landings day by day into the daily mart, recomputing only touched dates."""
+    """Replay till landings day by day into the daily mart, recomputing only touched dates.
+
+    The tables lie in a folder named for the lines' content: a stopped replay
+    goes on where it ended, and other lines start a new one.
+    """
     feeds, root = _job(spark, "incremental_sales_refresh", data_dir)
-    return incremental.incremental_sales_refresh(
-        spark, feeds.pos_lines, feeds.uom_packs, f"{root}/{run_id()}", incremental.BACKFILL_DAYS_PER_COMMIT
-    )
+    content = feeds.pos_lines.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("*")))).first()
+    return incremental.incremental_sales_refresh(spark, feeds.pos_lines, feeds.uom_packs, f"{root}/{content[0]}-{content[1]}")
 
 
 def sales_by_product_category_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,7 +364,7 @@ def product_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the product change log extract by extract into a current-products table."""
     feeds, root = _job(spark, "product_changes_merge", data_dir)
     return incremental.apply_change_extracts(
-        spark, feeds.product_changes, cdc.PRODUCT_KEY, f"{root}/{run_id()}"
+        spark, feeds.product_changes, cdc.PRODUCT_KEY, root
     )
 
 

@@ -62,6 +62,40 @@ def test_late_and_changed_extracts_are_merged(spark, tmp_path, order_log):
     assert [r["order_value_gross"] for r in incremental.apply_change_extracts(spark, changed, "order_number", root).collect()] == [5.0]
 
 
+def test_every_extract_is_a_commit_of_its_parts(spark, tmp_path, data_root):
+    """After each extract the stored table is the current state of the log so far; untouched parts keep their folders."""
+    log = spark.read.schema(schemas.ORDER_CHANGES).parquet(f"{data_root}/odd/order_changes.parquet")
+    days = [r[0] for r in log.select("extract_date").distinct().orderBy("extract_date").limit(4).collect()]
+    root, before = str(tmp_path / "t"), {}
+    for i, day in enumerate(days):
+        seen = log.where(F.col("extract_date") <= day)
+        if i == 2:
+            seen = seen.where(F.col("order_number") > "")  # the same rows in another plan
+        _same(incremental.apply_change_extracts(spark, seen, "order_number", root, parts=64), cdc.current_state(seen, "order_number"))
+        table = incremental.CurrentTable(spark, f"{root}/current", log.schema, "order_number", 64)
+        hit = {r[0] for r in log.where(F.col("extract_date") == day).select(table.part()).distinct().collect()}
+        moved = {p for p, folder in table.folders.items() if before.get(p) != folder}
+        assert moved == hit and len(hit) < 64
+        before = table.folders
+
+
+def test_merge_resumes_after_a_stop(spark, tmp_path, order_log, monkeypatch):
+    root, publish, merged = str(tmp_path / "t"), incremental.publish_table, []
+
+    def stopping(df, table, version, *rest):
+        if table.endswith("current"):
+            merged.append(version.split("_")[1])
+            if len(merged) == 3:
+                raise KeyboardInterrupt
+        return publish(df, table, version, *rest)
+
+    monkeypatch.setattr(incremental, "publish_table", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.apply_change_extracts(spark, order_log, "order_number", root)
+    _same(incremental.apply_change_extracts(spark, order_log, "order_number", root), cdc.current_state(order_log, "order_number"))
+    assert merged == ["2025-01-01", "2025-01-02", "2025-01-03", "2025-01-03", "2025-01-04", "2025-01-05"]
+
+
 def test_mart_survives_a_stop_after_every_write(spark, tmp_path, data_root, monkeypatch):
     raw = spark.read.schema(schemas.POS_LINES).parquet(f"{data_root}/odd/pos_lines.parquet")
     uom = spark.read.schema(schemas.UOM_PACKS).parquet(f"{data_root}/odd/uom_packs.parquet")
@@ -69,11 +103,9 @@ def test_mart_survives_a_stop_after_every_write(spark, tmp_path, data_root, monk
     days = [r[0] for r in raw.select("ingest_date").distinct().orderBy("ingest_date").limit(3).collect()]
     incremental.incremental_sales_refresh(spark, raw.where(F.col("ingest_date") == days[2]), uom, root)
     seen = raw.where(F.col("ingest_date").isin(days))
-    for folder in ("mart", "applied"):
-        def stopping(df, table, version, folder=folder):
-            if table.endswith("applied") and folder == "mart":
-                raise KeyboardInterrupt
-            publish(df, table, version)
+    for folder in ("mart", "clean", "applied"):
+        def stopping(df, table, *rest, folder=folder):
+            publish(df, table, *rest)
             if table.endswith(folder):
                 raise KeyboardInterrupt
 
@@ -85,15 +117,19 @@ def test_mart_survives_a_stop_after_every_write(spark, tmp_path, data_root, monk
     assert_same_rows(mart, sales.sales_daily(sales.sales_lines(pos.pos_clean(pos.pos_staging(seen)), uom)).toPandas())
 
 
-def test_incremental_mart_tracks_every_day(spark, tmp_path, data_root):
-    raw = spark.read.schema(schemas.POS_LINES).parquet(f"{data_root}/odd/pos_lines.parquet")
+def test_mart_of_every_landing_day(spark, tmp_path, data_root):
+    """However many landing days a pass covers, the mart after each of them can be read back."""
+    raw = spark.read.schema(schemas.POS_LINES).parquet(f"{data_root}/odd/pos_lines.parquet").where(F.col("ingest_date") < d("2025-01-12"))
     uom = spark.read.schema(schemas.UOM_PACKS).parquet(f"{data_root}/odd/uom_packs.parquet")
-    raw = raw.where(F.col("ingest_date") < d("2025-01-15"))
     root = str(tmp_path / "m")
-    for cut in ("2025-01-05", "2025-01-15"):
-        seen = raw.where(F.col("ingest_date") < d(cut))
-        mart = incremental.incremental_sales_refresh(spark, seen, uom, root, days_per_commit=1)
-        expected = sales.sales_daily(sales.sales_lines(pos.pos_clean(pos.pos_staging(seen)), uom))
-        assert_same_rows(mart, expected.toPandas())
-    rerun = incremental.incremental_sales_refresh(spark, raw, uom, root, days_per_commit=1)
-    assert_same_rows(rerun, mart.toPandas())
+    incremental.incremental_sales_refresh(spark, raw.where(F.col("ingest_date") < d("2025-01-05")), uom, root, days_per_pass=1)
+    mart = incremental.incremental_sales_refresh(spark, raw, uom, root, days_per_pass=4)
+    days = sorted(r[0] for r in raw.select("ingest_date").distinct().collect())
+    assert len(days) == 11
+    for day in days:
+        known = sales.sales_daily(sales.sales_lines(pos.pos_clean(pos.pos_staging(raw.where(F.col("ingest_date") <= day))), uom))
+        assert_same_rows(incremental.daily_mart(spark, root, uom, after=day), known.toPandas())
+    assert_same_rows(mart, known.toPandas())
+    assert_same_rows(incremental.incremental_sales_refresh(spark, raw, uom, root), known.toPandas())
+    kept = incremental.clean_lines(spark, root)
+    _same(kept, pos.pos_clean(pos.pos_staging(raw)))
