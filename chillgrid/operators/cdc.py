@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chillgrid.functions import timefns
@@ -41,9 +41,19 @@ def change_ordering(log: DataFrame, key: str) -> list:
     return [F.col(_TS).desc_nulls_last(), F.col("__seq").desc_nulls_last(), *greatest_first(rest)]
 
 
+def with_instant(log: DataFrame) -> DataFrame:
+    """``log`` with the instant of each change, as ``change_ordering`` and ``change_rank`` need it."""
+    return log.withColumn(_TS, timefns.parse_instant("__op_ts"))
+
+
+def change_rank(log: DataFrame, key: str) -> Column:
+    """A value that is greater for a newer change, in the order of ``change_ordering``."""
+    return F.struct(_TS, "__seq", *remaining(log, [key, _TS, "__seq"]))
+
+
 def latest_changes(log: DataFrame, key: str) -> DataFrame:
     """The newest record per key, deletes included (the merge state of a change log)."""
-    timed = log.withColumn(_TS, timefns.parse_instant("__op_ts"))
+    timed = with_instant(log)
     return top1_per_key(timed, [key], change_ordering(timed, key)).drop(_TS)
 
 

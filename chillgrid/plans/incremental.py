@@ -3,113 +3,130 @@
 Both go on where a stopped run ended, and both can be run again over the same
 input without changing anything.
 
-A current table is split by a hash of its key. Each extract is one commit that
-writes only the parts its keys fall into; all other parts keep their files. The
-table holds the newest record per key, deletes included, so an older record that
-arrives later never wins and a deleted key never comes back.
-
-The daily mart is stored as it was after each landing day. A pass over several
-landing days computes all of these states at once, from the span of days in
-which each version of a till line was the newest, and reads only business dates
-that the new lines touch.
+A current table is split by a hash of its key, and a merge writes only the parts
+that its keys fall into; all other parts keep their files. The newest record of
+a key is kept also when it is a delete, so an older record that arrives later
+never wins and a deleted key never comes back.
+
+Both the table and the mart can be read as they were after each extract or
+landing day. A pass over many days computes all these states at once, from the
+span of days in which each record or till line was the newest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chillgrid.operators import cdc, closing, pos, sales
-from chillgrid.operators.dedup import drop_tombstones
+from chillgrid.operators.dedup import drop_tombstones, top1_per_key
 from chillgrid.session import run_id
 from chillgrid.sources import fs, schemas
 from chillgrid.sources.publish import VERSION_PREFIX, committed_versions, publish_table
 
-#: Parts of a current table, and landing days whose mart states one pass computes together.
+#: Parts of a current table, and days whose states one pass computes together.
 PARTS, DAYS_PER_PASS = 32, 92
 _PART = "part"
+MERGED = "version string, step int, day string, content string"
 
 
-def day_contents(log: DataFrame, day_col: str) -> dict:
+def day_contents(log: DataFrame, day: Column) -> dict[str, str]:
     """Each day of ``log`` with a mark that changes when its rows do (a row per day)."""
     mark = F.concat_ws("-", F.count("*").cast("string"), F.hex(F.bit_xor(F.xxhash64("*"))))
-    return dict(log.groupBy(day_col).agg(mark).collect())
+    return dict(log.groupBy(day).agg(mark).collect())
 
 
 class CurrentTable:
-    """The stored state of a change log: which extracts it holds, and the newest folder of each part."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, parts: int = PARTS):
-        self.spark, self.root, self.schema, self.key, self.parts = spark, root.rstrip("/"), schema, key, parts
-        self.contents: dict[str, str] = {}
-        self.touched: dict[str, set[int]] = {}
-        self.folders: dict[int, str] = {}
-        for version in committed_versions(spark, self.root):
-            _, day, content = version.split("_")
-            names = [n for n, is_dir in fs.list_dir(spark, f"{self.root}/{VERSION_PREFIX}{version}") if is_dir and n.startswith(f"{_PART}=")]
-            self._hold(version, day, content, {int(n.split("=")[1]) for n in names})
-
-    def _hold(self, version: str, day: str, content: str, parts: set[int]) -> None:
-        self.contents[day], self.touched[day] = content, parts
-        self.folders |= {p: f"{self.root}/{VERSION_PREFIX}{version}/{_PART}={p}" for p in parts}
+    """The stored records of a change log by key, and the extracts merged into them.
 
-    def part(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
-
-    def _read(self, parts: Sequence[int]) -> DataFrame:
-        paths = [self.folders[p] for p in sorted(parts) if p in self.folders]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
-
-    def merge(self, day: str, content: str, changes: DataFrame, parts: set[int]) -> None:
-        """Commit the extract ``changes``, whose keys fall into ``parts``."""
-        self._commit(day, content, self._read(parts).unionByName(changes), parts)
+    ``commits`` lists the merged extracts in the order of merging, as ``(version,
+    step, day, content)``. ``state/v=<version>/part=<n>`` holds, for the keys of a part,
+    the record that stood before that version and every record that took its
+    place since, each with the steps between which it was the current one.
+    """
 
-    def replace(self, day: str, content: str, log: DataFrame, parts: set[int]) -> None:
-        """Commit an extract that was delivered anew: its old and new parts are built again from ``log``, all extracts held."""
-        parts = parts | self.touched[day]
-        empty = self.spark.createDataFrame([(p,) for p in sorted(parts)], f"{_PART} int")  # a part may lose all its keys
-        self._commit(day, content, log.where(self.part().isin(*parts)), parts, empty)
+    def __init__(self, spark: SparkSession, root: str, log_schema: T.StructType, key: str, parts: int = PARTS):
+        self.spark, self.root, self.key, self.parts, self.columns = spark, root.rstrip("/"), key, parts, log_schema.names
+        self.schema = T.StructType([*log_schema.fields, T.StructField("since", T.IntegerType()), T.StructField("until", T.IntegerType())])
+        done = [f"{self.root}/merged/{VERSION_PREFIX}{v}" for v in committed_versions(spark, f"{self.root}/merged")]
+        self.commits = sorted(map(tuple, spark.read.schema(MERGED).parquet(*done).collect()), key=lambda c: c[1]) if done else []
+
+    def folders(self, after: int | None = None) -> dict[int, str]:
+        """The newest folder of each part, of all versions or of those that began by step ``after``."""
+        newest: dict[int, str] = {}
+        for version in dict.fromkeys(v for v, step, *_ in self.commits if after is None or step <= after):
+            base = f"{self.root}/state/{VERSION_PREFIX}{version}"
+            newest |= {int(n.split("=")[1]): f"{base}/{n}" for n, is_dir in fs.list_dir(self.spark, base) if is_dir and n.startswith(f"{_PART}=")}
+        return newest
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+
+    def rows(self, after_day: str | None = None) -> DataFrame:
+        """The live rows, now or as they were after the extract of ``after_day``."""
+        step = None if after_day is None else next(s for _, s, day, _ in reversed(self.commits) if day == after_day)
+        records = self._read(sorted(self.folders(step).values()))
+        now = F.col("until").isNull() if step is None else (F.col("since") <= step) & (F.col("until").isNull() | (F.col("until") > step))
+        return drop_tombstones(records.where(now)).select(*self.columns)
 
-    def _commit(self, day: str, content: str, records: DataFrame, parts: set[int], also: DataFrame | None = None) -> None:
-        version = f"{run_id()}_{day}_{content}"
-        state = cdc.latest_changes(records, self.key).withColumn(_PART, self.part())
-        if also is not None:
-            state = state.unionByName(also, allowMissingColumns=True)
-        publish_table(state.hint("rebalance", _PART), self.root, version, _PART)
-        self._hold(version, day, content, parts)
+    def part(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
 
-    def rows(self) -> DataFrame:
-        """The live rows."""
-        return drop_tombstones(self._read(list(self.folders)))
+    def merge(self, changes: DataFrame, days: dict[str, str], anew: bool = False) -> None:
+        """Merge the extracts of ``days`` (with their contents) in that order, as one commit.
+
+        ``changes`` has their records with a column ``day``. Only parts that
+        hold one of their keys are written. With ``anew``, everything merged
+        before is replaced.
+        """
+        first = self.commits[-1][1] + 1 if self.commits else 0
+        steps = self.spark.createDataFrame([(day, first + i) for i, day in enumerate(days)], "day string, since int")
+        new = changes.join(F.broadcast(steps), "day").drop("day").withColumn("until", F.lit(None).cast("int"))
+        touched = set(range(self.parts)) if anew else {r[0] for r in new.select(self.part()).distinct().collect()}
+        held = {} if anew else self.folders()
+        old = self._read([held[p] for p in sorted(touched) if p in held]).where("until is null")
+        records = cdc.with_instant(old.unionByName(new))
+        best = top1_per_key(records, [self.key, "since"], cdc.change_ordering(records.drop("since", "until"), self.key))
+        order = Window.partitionBy(self.key).orderBy("since")
+        rank = cdc.change_rank(records.drop("since", "until"), self.key)
+        earlier = F.max(rank).over(order.rowsBetween(Window.unboundedPreceding, -1))
+        current = best.withColumn("earlier", earlier).where(F.col("earlier").isNull() | (rank > F.col("earlier")))
+        state = current.withColumn("until", F.lead("since").over(order)).select(*self.schema.names, self.part().alias(_PART))
+        if anew:  # a part may lose all its keys
+            state = state.unionByName(self.spark.range(self.parts).select(F.col("id").cast("int").alias(_PART)), allowMissingColumns=True)
+        version = run_id()
+        publish_table(state.hint("rebalance", _PART), f"{self.root}/state", version, _PART)
+        merged = [(version, first + i, day, content) for i, (day, content) in enumerate(days.items())]
+        publish_table(self.spark.createDataFrame(merged, MERGED).coalesce(1), f"{self.root}/merged", version)
+        self.commits += merged
 
 
-def apply_change_extracts(spark: SparkSession, log: DataFrame, key: str, table_root: str, parts: int = PARTS) -> DataFrame:
-    """Merge a change log into the current table at ``table_root``, one extract at a time; return the live rows.
+def apply_change_extracts(
+    spark: SparkSession, log: DataFrame, key: str, table_root: str, parts: int = PARTS, days_per_pass: int = DAYS_PER_PASS
+) -> DataFrame:
+    """Merge a change log into the current table at ``table_root``, extract by extract; return the live rows.
 
-    ``log`` holds every extract landed so far. Those already merged with the
-    same content are skipped, so a stopped run resumes at the first extract it
-    has not merged. An extract that has changed replaces its earlier content.
+    ``log`` holds every extract landed so far. Those already merged are skipped,
+    so a stopped run resumes at the first that is not. The table after each
+    extract can be read back (``CurrentTable.rows``), however many one pass
+    covers. When an extract was delivered anew with other rows, all are merged
+    again in one commit.
     """
-    table = CurrentTable(spark, f"{table_root}/current", log.schema, key, parts)
-    contents = {str(day): content for day, content in day_contents(log, "extract_date").items()}
-    pending = sorted(day for day, content in contents.items() if table.contents.get(day) != content)
-    if not pending:
+    table = CurrentTable(spark, table_root, log.schema, key, parts)
+    name = F.coalesce(F.col("extract_date").cast("string"), F.lit("none"))
+    contents = dict(sorted(day_contents(log, name).items()))
+    held = {day: content for _, _, day, content in table.commits}
+    changes = log.withColumn("day", name)
+    if any(contents.get(day) != content for day, content in held.items()):
+        table.merge(changes, contents, anew=True)
         return table.rows()
-    # One pass deals the pending extracts out to a folder each, so that no merge scans the whole log.
-    name = F.coalesce(F.col("extract_date").cast("string"), F.lit("None"))
-    due = log.withColumn("day", name).where(F.col("day").isin(*pending))
-    staged = publish_table(due.hint("rebalance", "day"), f"{table_root}/extracts", run_id(), "day")
-    touched = dict(due.groupBy("day").agg(F.collect_set(table.part())).collect())
-    for day in pending:
-        if day in table.contents:
-            held = log.where(name.isin(*table.contents))
-            table.replace(day, contents[day], held, set(touched[day]))
-        else:
-            changes = spark.read.schema(log.schema).parquet(f"{staged}/day={day}")
-            table.merge(day, contents[day], changes, set(touched[day]))
+    pending = [day for day in contents if day not in held]
+    for i in range(0, len(pending), days_per_pass):
+        days = {day: contents[day] for day in pending[i : i + days_per_pass]}
+        table.merge(changes.where(F.col("day").isin(*days)), days)
     return table.rows()
 
 

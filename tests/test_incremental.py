@@ -62,38 +62,43 @@ def test_late_and_changed_extracts_are_merged(spark, tmp_path, order_log):
     assert [r["order_value_gross"] for r in incremental.apply_change_extracts(spark, changed, "order_number", root).collect()] == [5.0]
 
 
-def test_every_extract_is_a_commit_of_its_parts(spark, tmp_path, data_root):
-    """After each extract the stored table is the current state of the log so far; untouched parts keep their folders."""
+def test_table_after_every_extract(spark, tmp_path, data_root):
+    """The table after each extract equals the current state of the log so far, in passes of one and of several extracts."""
     log = spark.read.schema(schemas.ORDER_CHANGES).parquet(f"{data_root}/odd/order_changes.parquet")
-    days = [r[0] for r in log.select("extract_date").distinct().orderBy("extract_date").limit(4).collect()]
-    root, before = str(tmp_path / "t"), {}
-    for i, day in enumerate(days):
-        seen = log.where(F.col("extract_date") <= day)
-        if i == 2:
-            seen = seen.where(F.col("order_number") > "")  # the same rows in another plan
-        _same(incremental.apply_change_extracts(spark, seen, "order_number", root, parts=64), cdc.current_state(seen, "order_number"))
-        table = incremental.CurrentTable(spark, f"{root}/current", log.schema, "order_number", 64)
-        hit = {r[0] for r in log.where(F.col("extract_date") == day).select(table.part()).distinct().collect()}
-        moved = {p for p, folder in table.folders.items() if before.get(p) != folder}
-        assert moved == hit and len(hit) < 64
-        before = table.folders
+    days = [r[0] for r in log.select("extract_date").distinct().orderBy("extract_date").limit(7).collect()]
+    root, upto = str(tmp_path / "t"), lambda day: log.where(F.col("extract_date") <= day)
+    incremental.apply_change_extracts(spark, upto(days[1]), "order_number", root, parts=64, days_per_pass=1)
+    before = incremental.CurrentTable(spark, root, log.schema, "order_number", 64).folders()
+    incremental.apply_change_extracts(spark, upto(days[2]), "order_number", root, parts=64)
+    table = incremental.CurrentTable(spark, root, log.schema, "order_number", 64)
+    hit = {r[0] for r in log.where(F.col("extract_date") == days[2]).select(table.part()).distinct().collect()}
+    assert {p for p, folder in table.folders().items() if before.get(p) != folder} == hit and len(hit) < 64
+    incremental.apply_change_extracts(spark, upto(days[6]), "order_number", root, parts=64, days_per_pass=3)
+    table = incremental.CurrentTable(spark, root, log.schema, "order_number", 64)
+    for day in days:
+        _same(table.rows(str(day)), cdc.current_state(upto(day), "order_number"))
 
 
 def test_merge_resumes_after_a_stop(spark, tmp_path, order_log, monkeypatch):
     root, publish, merged = str(tmp_path / "t"), incremental.publish_table, []
 
-    def stopping(df, table, version, *rest):
-        if table.endswith("current"):
-            merged.append(version.split("_")[1])
-            if len(merged) == 3:
-                raise KeyboardInterrupt
-        return publish(df, table, version, *rest)
+    def stopping(df, table, *rest):
+        folder = publish(df, table, *rest)
+        merged.append(table)
+        if len(merged) == 5:  # the records of the third extract are written, its commit is not
+            raise KeyboardInterrupt
+        return folder
 
     monkeypatch.setattr(incremental, "publish_table", stopping)
     with pytest.raises(KeyboardInterrupt):
-        incremental.apply_change_extracts(spark, order_log, "order_number", root)
+        incremental.apply_change_extracts(spark, order_log, "order_number", root, days_per_pass=1)
+    stored = incremental.CurrentTable(spark, root, order_log.schema, "order_number")
+    _same(stored.rows(), cdc.current_state(order_log.where(F.col("extract_date") <= d("2025-01-02")), "order_number"))
     _same(incremental.apply_change_extracts(spark, order_log, "order_number", root), cdc.current_state(order_log, "order_number"))
-    assert merged == ["2025-01-01", "2025-01-02", "2025-01-03", "2025-01-03", "2025-01-04", "2025-01-05"]
+    stored = incremental.CurrentTable(spark, root, order_log.schema, "order_number")
+    assert [day for _, _, day, _ in stored.commits] == [f"2025-01-0{i}" for i in range(1, 6)]
+    for day in range(1, 6):
+        _same(stored.rows(f"2025-01-0{day}"), cdc.current_state(order_log.where(F.dayofmonth("extract_date") <= day), "order_number"))
 
 
 def test_mart_survives_a_stop_after_every_write(spark, tmp_path, data_root, monkeypatch):
