@@ -4,7 +4,9 @@ Every run of three words that also stands in a template votes for the offset
 between the two (a diagonal). A notice copied whole puts all its votes on one
 diagonal; one with words added or left out spreads them over neighbouring
 diagonals, which are merged. Votes join on the words themselves, so a hash
-collision never counts.
+collision never counts. A merged span is verified: it counts how many different
+places of the notice it holds, so repeating a fragment gains nothing, and it must
+not be much longer than the notice.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ NOTICES = {
 LEAST_COVERAGE = 0.6
 #: Diagonals this close, with votes at most this many words apart, are one span.
 GAP = 8
+#: A merged span counts as one notice when it is less than this many times as long; else its best diagonal counts.
+LONGEST = 2
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 KELVIN_SIGN = "K"
 
@@ -69,8 +73,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Columns: the id, n_words, n_base (places of phrases), first_word and
     last_word (smallest and largest such place, null without one), base_labels,
     labels (phrases and notices; sorted, comma-joined, empty without any) and
-    score (1 for a phrase, else the best coverage of a notice, 0 to 1). Null
-    texts count as empty; repeated rows each get their result.
+    score (1 for a phrase, else the best coverage of a notice, 0 to 1; 0 for a
+    text without any run of a notice). Null texts count as empty; repeated rows
+    each get their result; an empty table gives an empty result.
     """
     runs = template_runs(docs.sparkSession)
     hashes = [r[0] for r in runs.select("run_hash").distinct().collect()]  # as many as the templates have runs
@@ -88,17 +93,22 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     diagonals = (
         votes.join(places, ["key", "run"], "left")
         .groupBy(*of, "label", "is_phrase", "n_runs", (F.col("pos") - F.col("place")).alias("diagonal"))
-        .agg(F.count("place").alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last"))
+        .agg(
+            F.count("place").alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last"),
+            F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"),  # a bit for each place; no template has 64
+        )
     )
     by_place = Window.partitionBy(*of).orderBy("first", "diagonal")
     apart = (F.col("first") > F.lag("last").over(by_place) + GAP) | (F.abs(F.col("diagonal") - F.lag("diagonal").over(by_place)) > GAP)
     spans = diagonals.withColumn("new", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("span", F.sum("new").over(by_place))
     whole = F.col("is_phrase") & (F.col("votes") == F.col("n_runs"))
     merged = spans.groupBy(*of, "label", "is_phrase", "n_runs", "span").agg(
-        F.sum("votes").alias("votes"), F.count_if(whole).alias("phrases"),
+        F.bit_count(F.bit_or("places")).alias("places"), F.max(F.bit_count("places")).alias("on_one"),
+        (F.max("last") - F.min("first")).alias("length"), F.count_if(whole).alias("phrases"),
         F.min(F.when(whole, F.col("diagonal"))).alias("first"), F.max(F.when(whole, F.col("diagonal"))).alias("last"),
     )
-    coverage = F.when(F.col("is_phrase"), (F.col("phrases") > 0).cast("double")).otherwise(F.least(F.lit(1.0), F.col("votes") / F.col("n_runs")))
+    held = F.when(F.col("length") < LONGEST * F.col("n_runs"), F.col("places")).otherwise(F.col("on_one"))
+    coverage = F.when(F.col("is_phrase"), (F.col("phrases") > 0).cast("double")).otherwise(held / F.col("n_runs"))
     joined = lambda label: F.array_join(F.array_sort(F.collect_set(label)), ",")
     return merged.withColumn("coverage", F.coalesce(coverage, F.lit(0.0))).groupBy("row_no", "id", "n_words").agg(
         F.sum("phrases").alias("n_base"), F.min("first").cast("long").alias("first_word"), F.max("last").cast("long").alias("last_word"),

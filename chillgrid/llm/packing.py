@@ -26,7 +26,7 @@ from chillgrid.llm.common import work_folder, written
 
 #: The split pattern of the byte-level tokenizer.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Marks places to split at; no single byte of a text can be taken for it.
+#: Marks places to split at.
 MARK = "\x1f"
 END_ID = 0
 
@@ -69,7 +69,12 @@ def byte_encoder(definition: str):
 def before_spaces(texts: pa.Array) -> pa.Array:
     """Texts split before every space; those with two spaces in a row stay whole, as such runs are one token."""
     marked = pc.replace_substring(texts, " ", MARK + " ")
-    return pc.split_pattern(pc.if_else(pc.match_substring(texts, "  "), texts, marked), MARK)
+    words = pc.split_pattern(pc.if_else(pc.match_substring(texts, "  "), texts, marked), MARK)
+    own = pc.match_substring(texts, MARK)
+    if pc.any(own).as_py():  # a text that holds the mark itself stays whole
+        kept = [[text] if whole else parts for text, whole, parts in zip(texts.to_pylist(), own.to_pylist(), words.to_pylist(), strict=True)]
+        return pa.array(kept, words.type)
+    return words
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, longest: int, id_col: str, text_col: str) -> DataFrame:

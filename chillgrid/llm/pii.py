@@ -18,12 +18,21 @@ from chillgrid.llm.spans import SPAN, find_spans, labelled, listed
 
 #: Kinds in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone", "iban")
+#: Length of an international bank account number by country, as registered. Without it the next word would be taken in.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": r"(?<![A-Za-z0-9])(?:%s)(?![A-Za-z0-9])" % "|".join(
+        r"(?:%s)[0-9]{2}(?: ?[A-Z0-9]){%d}" % (countries.replace(" ", "|"), length - 4) for length, countries in IBAN_LENGTHS.items()
+    ),
 }
 #: A text without a match of these cannot hold the kind.
 HINTS = {"email": "@", "phone": "+"}

@@ -45,6 +45,25 @@ def test_changed_notice_is_labelled(docs):
     assert (row["labels"], row["base_labels"]) == ("mit", "")
 
 
+#: Texts made up for the test, with the labels and the score that they give.
+NOTICES = {
+    "": ("", 0.0),
+    "nothing of the kind here at all": ("", 0.0),
+    license_scan.NOTICES["gpl"]: ("gpl", 1.0),
+    f"so {license_scan.NOTICES['bsd']} and more": ("bsd", 1.0),
+    " ".join(["permission is hereby granted free of charge"] * 3): ("", 5 / 18),
+    " ".join(["this program is free software"] * 12): ("", 3 / 20),
+    " and then some words ".join([license_scan.NOTICES["isc"]] * 3): ("isc", 1.0),
+    "taken under the MIT License": ("mit", 1.0),
+}
+
+
+def test_labels_and_scores(spark):
+    df = spark.createDataFrame([(t, t) for t in NOTICES], "doc_id string, text string")
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in license_scan.scan_licenses(df).collect()}
+    assert {t: (labels, pytest.approx(score)) for t, (labels, score) in NOTICES.items()} == got
+
+
 def spans_text(spans, order):
     return ",".join(f"{k}:{a}:{b}" for k, a, b in sorted(spans, key=order))
 
@@ -109,6 +128,19 @@ def test_account_numbers_and_context(docs):
     assert kinds["iban"] == 1.0 and kinds["phone"] == pytest.approx(0.8)
 
 
+#: Account numbers made up from public examples; the last has a wrong check digit.
+ACCOUNTS = {
+    "to AT61 1904 3002 3457 3201 EUR 50": (3, 27), "BE68 5390 0754 7034 ING": (0, 19), "ES9121000418450200051332 A1": (0, 24),
+    "GB82 WEST 1234 5698 7654 32, bank": (0, 27), "NO93 8601 1117 947": (0, 18), "AT62 1904 3002 3457 3201": None,
+}
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    df = spark.createDataFrame([(t, t) for t in ACCOUNTS], "doc_id string, text string")
+    found = {r["doc_id"]: [(s["start"], s["end"]) for s in r["spans"] if s["kind"] == "iban"] for r in pii.find_pii(df).collect()}
+    assert found == {t: [span] if span else [] for t, span in ACCOUNTS.items()}
+
+
 def test_mask(docs):
     masked = {r["text"] for r in pii.mask_pii(docs).where("text like 'Mail%' or text like 'IBAN%'").collect()}
     assert masked == {

@@ -49,6 +49,15 @@ def test_packing(docs, table_docs, tokenizers):
         assert len(bins) <= total / 2048 * 1.05 + 2
 
 
+def test_texts_that_hold_the_split_mark(spark, tokenizers):
+    path = f"{tokenizers}/byte_bpe_50k.json"
+    texts = [f"one{packing.MARK}two three", f"{packing.MARK}", f" {packing.MARK} a b", "plain text here"]
+    found = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), path)
+    t = Tokenizer.from_file(path)
+    crc = lambda text: zlib.crc32(np.array([*t.encode(text, add_special_tokens=False).ids, 0], "<u4").tobytes())
+    same(found, [(i, crc(text)) for i, text in enumerate(texts)], ["doc_id", "ids_crc32"])
+
+
 def test_every_capacity_holds():
     rng = np.random.default_rng(3)
     counts = Counter(rng.integers(1, 100, 5000).tolist())
