@@ -30,7 +30,7 @@ PATTERNS = {
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])(?:%s)(?![A-Za-z0-9])" % "|".join(
+    "iban": r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:%s)(?![A-Za-z0-9])" % "|".join(
         r"(?:%s)[0-9]{2}(?: ?[A-Z0-9]){%d}" % (countries.replace(" ", "|"), length - 4) for length, countries in IBAN_LENGTHS.items()
     ),
 }
