@@ -40,7 +40,9 @@ FIRST_PIVOTS, MORE_PIVOTS = 4, 16
 #: 64-bit words of the short parity sketch that rules out pairs before their texts are compared.
 WORDS = 16
 #: Sets that a task remembers at most, so as not to give their keys again.
-MOST_SEEN, NO_KEYS = 1_000_000, np.zeros(0, np.int64)
+MOST_SEEN = 1_000_000
+#: The texts to compare with one text are dealt out to at most this many tasks.
+PARTS = 256
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 S1, S2 = np.uint64(31), np.uint64(29)
 
@@ -149,49 +151,73 @@ def common_cells(texts: DataFrame, size: int) -> np.ndarray:
     return common
 
 
-def profiles(texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
-    """Per row: row_no, id, row_key, n_shingles, node (the same for equal sets, null for empty ones), piece keys (at least once per node) and a short sketch."""
-    common = common_cells(texts, size)
-
+def profiles(texts: DataFrame, size: int) -> DataFrame:
+    """Per row: row_no, id, row_key, n_shingles, node (the same for equal sets, null for empty ones) and a short sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int | None] = set()  # copies of a set in one task give its keys once
         for batch in slices(batches, "text"):
-            if len(seen) > MOST_SEEN:
-                seen.clear()
             sets = [shingles(t, size) for t in batch["text"].to_pylist()]
-            nodes = [set_name(s) for s in sets]
-            keys = []
-            for node, s in zip(nodes, sets, strict=True):
-                keys.append(NO_KEYS if node in seen else piece_keys(s, common, num, den).view(np.int64))
-                seen.add(node)
             yield pa.RecordBatch.from_arrays(
-                [batch["row_no"], batch["id"], batch["row_key"], pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array([short_sketch(s) for s in sets], pa.list_(pa.int64()))],
-                ["row_no", "id", "row_key", "n_shingles", "node", "keys", "sketch"],
+                [batch["row_no"], batch["id"], batch["row_key"], pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([set_name(s) for s in sets], pa.int64()), pa.array([short_sketch(s) for s in sets], pa.list_(pa.int64()))],
+                ["row_no", "id", "row_key", "n_shingles", "node", "sketch"],
             )
 
-    schema = "row_no long, id long, row_key long, n_shingles long, node long, keys array<long>, sketch array<long>"
-    return texts.mapInArrow(run, schema)
+    return texts.mapInArrow(run, "row_no long, id long, row_key long, n_shingles long, node long, sketch array<long>")
+
+
+def pieces(texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
+    """The piece keys of every set, as rows of key and node; copies of a set in one task give them once.
 
+    They take more room than all else, so they go straight into the shuffle that
+    finds shared ones and are never stored.
+    """
+    common = common_cells(texts, size)
 
-def verified(pairs: DataFrame, texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
-    """Those ``pairs`` (a, b) of nodes whose sets are similar; ``texts`` has one text per node."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, first = None, np.zeros(0, np.uint64)
-        for batch in batches:
-            a, b = batch["a"].to_pylist(), batch["b"].to_pylist()
-            keep = []
-            for i, node in enumerate(a):
-                if node != last:
-                    last, first = node, shingles(batch["text_a"][i].as_py(), size)
-                other = shingles(batch["text_b"][i].as_py(), size)
-                both = len(first) + len(other)
-                shared = both - len(sorted_distinct(np.concatenate([first, other])))
-                keep.append(den * shared >= num * (both - shared))
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        seen: set[int | None] = {None}
+        for batch in slices(batches, "text"):
+            if len(seen) > MOST_SEEN:
+                seen = {None}
+            nodes, keys = [], []
+            for text in batch["text"].to_pylist():
+                found = shingles(text, size)
+                node = set_name(found)
+                if node not in seen:
+                    seen.add(node)
+                    nodes.append(node)
+                    keys.append(piece_keys(found, common, num, den).view(np.int64))
+            if nodes:
+                owners = np.repeat(np.array(nodes, np.int64), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(owners)], ["key", "node"])
+
+    return texts.select("text").mapInArrow(run, "key long, node long")
 
-    side = lambda x: texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+
+def verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, num: int, den: int) -> DataFrame:
+    """Those ``pairs`` (a, b) of nodes whose sets are similar; ``nodes`` gives the row_key of a text of each node.
+
+    Each text travels to the one it is compared with, and texts that are in no
+    pair stay where they are.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = np.zeros(0, np.uint64)
+        for batch in batches:
+            links = []
+            for a, node, text in zip(batch["a"].to_pylist(), batch["node"].to_pylist(), batch["text"], strict=True):
+                found = shingles(text.as_py(), size)
+                if node == a:  # comes before all that are compared with it
+                    first = found
+                    continue
+                both = len(first) + len(found)
+                shared = both - len(sorted_distinct(np.concatenate([first, found])))
+                if den * shared >= num * (both - shared):
+                    links.append((a, node))
+            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    parts = pairs.select("a", F.pmod("b", F.lit(PARTS)).alias("part"), F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = parts.join(nodes.select("node", "row_key"), "node")
+    found = texts.select("row_key", "text").join(wanted, "row_key").select("a", "part", "node", "text")
+    return found.repartition("a", "part").sortWithinPartitions("a", "part", F.col("node") != F.col("a")).mapInArrow(run, "a long, b long")
 
 
 def connected(groups: DataFrame, links: DataFrame, folder: str) -> DataFrame:
@@ -202,8 +228,10 @@ def connected(groups: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     length of chains.
     """
     comp = lambda x: groups.select(F.col("node").alias(x), F.col("comp").alias(f"comp_{x}"))
-    edges = links.join(comp("a"), "a").join(comp("b"), "b").where("comp_a != comp_b").select("comp_a", "comp_b").distinct()
-    edges = written(edges.union(edges.select("comp_b", "comp_a")).distinct(), f"{folder}/edges")
+    edge = lambda a, b: F.struct(F.col(a).alias("comp_a"), F.col(b).alias("comp_b"))
+    both_ways = F.inline(F.array(edge("comp_a", "comp_b"), edge("comp_b", "comp_a")))
+    edges = links.join(comp("a"), "a").join(comp("b"), "b").where("comp_a != comp_b").select(both_ways).distinct()
+    edges = written(edges, f"{folder}/edges")
     if edges.isEmpty():
         return groups
     names = written(edges.groupBy(F.col("comp_a").alias("old")).agg(F.least(F.min("comp_b"), F.min("comp_a")).alias("new")), f"{folder}/names-0")
@@ -231,24 +259,23 @@ def similar_groups(texts: DataFrame, size: int = 5, num: int = 80, den: int = 10
     folder = work_folder(texts, "jaccard_join")
     texts = texts.select("row_no", F.col("id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("row_key", F.xxhash64("id", "text"))  # finds a row again, also if it gets another number when read anew
-    rows = written(profiles(texts, size, num, den), f"{folder}/profiles")
-    keyed = rows.where("node is not null").select("node", F.explode("keys").alias("key"))
+    rows = written(profiles(texts, size), f"{folder}/profiles")
     piece = Window.partitionBy("key")  # one shuffle finds the shared pieces and their members
-    shared = keyed.select("key", "node", F.min("node").over(piece).alias("least"), F.max("node").over(piece).alias("most")).where("least < most")
-    members = written(shared.select("key", "node", "least").distinct(), f"{folder}/members")
+    shared = pieces(texts, size, num, den).select("key", "node", F.min("node").over(piece).alias("least"), F.max("node").over(piece).alias("most"))
+    members = written(shared.where("least < most").select("key", "node", "least").distinct(), f"{folder}/members")
     groups = written(members.groupBy("node").agg(F.col("node").alias("comp")), f"{folder}/start")
     words = [F.get(F.first("sketch"), F.lit(i)).alias(f"w{i}") for i in range(WORDS)]
     nodes = rows.join(groups, "node", "left_semi").groupBy("node").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"), *words)
     nodes = written(nodes, f"{folder}/nodes")
-    bodies = written(texts.select("row_key", "text").join(nodes.select("row_key", "node"), "row_key").select("node", "text"), f"{folder}/texts")
 
-    nearest = members.where("least < node").groupBy("node").agg(F.min("least").alias("a"))
-    links = verified(nearest.select("a", F.col("node").alias("b")), bodies, size, num, den)
-    groups = connected(groups, links, f"{folder}/0")
     sketch = ["n", *(f"w{i}" for i in range(WORDS))]
     apart = sum((F.bit_count(F.col(f"{w}_a").bitwiseXOR(F.col(w))) for w in sketch[1:]), F.lit(0))
-    likely = (F.col("comp") != F.col("comp_a")) & (F.least("n_a", "n") * den >= F.greatest("n_a", "n") * num)
-    likely = likely & (apart * (den + num) <= (F.col("n_a") + F.col("n")) * (den - num))
+    likely = (F.least("n_a", "n") * den >= F.greatest("n_a", "n") * num) & (apart * (den + num) <= (F.col("n_a") + F.col("n")) * (den - num))
+    nearest = members.where("least < node").groupBy("node").agg(F.min("least").alias("a"))
+    firsts = nodes.select(F.col("node").alias("a"), *(F.col(c).alias(f"{c}_a") for c in sketch))
+    pairs = nearest.join(nodes, "node").join(firsts, "a").where(likely).select("a", F.col("node").alias("b"))
+    pairs = written(pairs, f"{folder}/0/pairs")
+    groups = connected(groups, verified(pairs, nodes, texts, size, num, den), f"{folder}/0")
     pivots, step, open_pieces = FIRST_PIVOTS, 1, members.select("key", "node")
     while True:
         placed = open_pieces.join(groups, "node")
@@ -261,16 +288,18 @@ def similar_groups(texts: DataFrame, size: int = 5, num: int = 80, den: int = 10
         order = Window.partitionBy("key").orderBy(F.desc("comp"), "node")
         chosen = open_pieces.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots).drop("place")
         chosen = written(chosen.select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "comp", *sketch))), f"{folder}/{step}/pivots")
-        pairs = open_pieces.join(chosen, (open_pieces["key"] == chosen["key"]) & likely).select(
+        pairs = open_pieces.join(chosen, (open_pieces["key"] == chosen["key"]) & (F.col("comp") != F.col("comp_a")) & likely).select(
             F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")
         ).distinct()
-        groups = connected(groups, verified(pairs, bodies, size, num, den), f"{folder}/{step}")
+        pairs = written(pairs, f"{folder}/{step}/pairs")
+        groups = connected(groups, verified(pairs, nodes, texts, size, num, den), f"{folder}/{step}")
         done = chosen.select("key", F.col("node_a").alias("node"))
         open_pieces = open_pieces.select("key", "node").join(done, ["key", "node"], "left_anti")
         pivots, step = pivots * MORE_PIVOTS, step + 1
 
     placed = rows.select("row_no", "id", "n_shingles", "node").join(groups, "node", "left").withColumn("comp", F.coalesce("comp", "node"))
     first = placed.where("comp is not null").groupBy("comp").agg(F.min(F.struct(F.col("id").isNull(), "id", "row_no")).alias("first"))
+    first = written(first, f"{folder}/firsts")  # a stored side lets Spark split the rows of a very large group
     return placed.join(first, "comp", "left").select(
         "row_no", "id", "n_shingles", F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("component_id"),
         F.coalesce("first.row_no", "row_no").alias("first_row"),
