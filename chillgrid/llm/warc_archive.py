@@ -1,6 +1,6 @@
 """A web archive that stores each payload once.
 
-The archive is a folder of two tables: ``payloads`` holds every distinct payload
+Of the tables in an archive's folder, ``payloads`` holds every distinct payload
 under its SHA-256 digest, ``records`` the exact header text of every record with
 the digest of its payload. Joining the two gives back the original WARC records.
 """
@@ -66,6 +66,7 @@ def write_archive(pages: DataFrame, folder: str, least_revisit_bytes: int = 0, f
         F.octet_length(html).alias("bytes"), sha1_base32(html).alias("sha1"),
     ), f"{folder}/pages")
     response = rows.groupBy("digest").agg(F.max(F.struct(F.coalesce("page_id", F.lit(-(2**63))), -F.col("page_row"), "page_id")).alias("r"))
+    response = written(response, f"{folder}/responses")  # a stored side lets Spark split the pages of a very common payload
     alone = F.col("bytes") < least_revisit_bytes
     records = rows.join(response, "digest").select(
         *rows.columns,
@@ -81,31 +82,39 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("digest string, payload string").parquet(f"{folder}/payloads").where(intact.isNull())
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record: digest, head and the fields parsed from the head."""
-    field = lambda pattern: F.regexp_extract("head", pattern, 1)
-    number = lambda text: F.when(text != "", text.cast("long"))
+def rebuilt_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the archive in full, as column ``record``: its head and, unless it is a revisit, its payload.
+
+    Only responses look their payload up, so one that very many pages revisit is
+    fetched once. An empty archive gives no rows.
+    """
     records = spark.read.schema("digest string, head string").parquet(f"{folder}/records")
-    return records.select(
-        "digest", "head", field(r"\r\nWARC-Type: (\w+)").alias("record_type"),
-        number(field(r"\r\nWARC-Record-ID: <urn:page:(-?\d*):")).alias("page_id"),
-        number(field(r"\r\nWARC-Refers-To: <urn:page:(-?\d*):")).alias("refers_to"),
-    )
+    revisit = F.col("head").contains(f"{CRLF}WARC-Type: revisit{CRLF}")
+    responses = records.where(~revisit).join(read_payloads(spark, folder), "digest").select(F.concat("head", "payload").alias("record"))
+    return responses.union(records.where(revisit).select("head"))
 
 
 def archive_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record, read back from the archive, with size and digest of its full payload."""
-    payloads = read_payloads(spark, folder).select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), sha1_base32(F.col("payload")).alias("payload_digest")
-    )
-    return read_records(spark, folder).join(payloads, "digest").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    """One row per rebuilt record: page_id, record_type, refers_to, and size and digest of the full payload.
+
+    A response is measured by the payload it carries; a revisit carries none and
+    names size and digest in its head.
+    """
+    head = F.substring_index("record", CRLF * 2, 2)  # the headers of WARC and HTTP
+    parsed = rebuilt_records(spark, folder).select(head.alias("head"), F.substr("record", F.length(head) + 2 * len(CRLF) + 1).alias("payload"))
+    field = lambda pattern: F.regexp_extract("head", pattern, 1)
+    number = lambda text: F.when(text != "", text.cast("long"))
+    revisit = F.col("record_type") == "revisit"
+    return parsed.withColumn("record_type", field(r"\r\nWARC-Type: (\w+)")).select(
+        number(field(r"\r\nWARC-Record-ID: <urn:page:(-?\d*):")).alias("page_id"),
+        F.when(revisit, number(field(r"\r\nContent-Length: (\d+)$"))).otherwise(F.octet_length("payload").cast("long")).alias("payload_bytes"),
+        F.when(revisit, field(r"\r\nWARC-Payload-Digest: sha1:(\w+)")).otherwise(sha1_base32(F.col("payload"))).alias("payload_digest"),
+        "record_type",
+        number(field(r"\r\nWARC-Refers-To: <urn:page:(-?\d*):")).alias("refers_to"),
     )
 
 
 def export_warc(spark: SparkSession, folder: str, to: str) -> None:
     """Write the archive as gzip-compressed WARC files that other tools read."""
-    payload = F.when(F.col("record_type") == "revisit", "").otherwise(F.col("payload"))
-    records = read_records(spark, folder).join(read_payloads(spark, folder), "digest")
     # Two line ends close each record, so they serve as the separator of a text file.
-    records.select(F.concat("head", payload)).write.option("lineSep", CRLF * 2).option("compression", "gzip").text(to)
+    rebuilt_records(spark, folder).write.option("lineSep", CRLF * 2).option("compression", "gzip").text(to)

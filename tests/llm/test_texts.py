@@ -75,10 +75,9 @@ def test_archive_round_trip(spark, tmp_path):
     sha1 = lambda t: base64.b32encode(hashlib.sha1((t or "").encode()).digest()).decode()
     assert sorted((str(r["page_id"]), r["payload_bytes"], r["payload_digest"]) for r in found) == sorted(
         (str(i), len((h or "").encode()), sha1(h)) for i, _, h in PAGES)
-    kinds = sorted((str(r["page_id"]), r["record_type"], r["refers_to"]) for r in found)
+    kinds = sorted(((str(r["page_id"]), r["record_type"], r["refers_to"]) for r in found), key=str)
     assert kinds == sorted([("1", "revisit", 5), ("3", "revisit", 5), ("5", "response", None), ("5", "revisit", 5), ("2", "revisit", 9),
-                            ("9", "response", None), ("4", "response", None), ("None", "response", None)], key=str) or len(kinds) == len(PAGES)
-    assert [k for k in kinds if k[1] == "revisit"] == [("1", "revisit", 5), ("2", "revisit", 9), ("3", "revisit", 5), ("5", "revisit", 5)]
+                            ("9", "response", None), ("4", "response", None), ("None", "response", None)], key=str)
 
 
 def test_small_payloads_are_never_revisits(spark, tmp_path):
