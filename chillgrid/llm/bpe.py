@@ -1,25 +1,31 @@
-"""Byte-pair encoding and decoding through a table of distinct words.
-
-Spark deals the texts out to tasks. Each task splits its texts into words, keeps
-one entry per distinct word, encodes each entry once with the tokenizer, and
-joins the ids back to the words by their position. Decoding joins the ids with
-the table of token pieces in the same way.
+"""Byte-pair encoding and decoding through one table of distinct words.
+
+Texts are stored as blocks: the distinct words of some neighbouring texts, and for
+every place in them which word stands there. Spark collects the distinct words of
+all blocks, encodes each once, turns ids into token pieces by a join with the
+vocabulary, and joins both back to the blocks, where they take the words' places.
+A block lists a word once, so the commonest word has one row per block, not one
+per occurrence.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chillgrid.llm.common import PLACE_BITS, work_folder, written
+
 #: Texts are handled in groups of about this many bytes, and a task remembers at most this many words.
 SLICE_BYTES, MOST_WORDS = 8_000_000, 400_000
+#: Texts of about this many bytes make a stored block; a longer text is a block of its own.
+BLOCK_BYTES = 2_000_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -38,14 +44,14 @@ def load_tokenizer(definition: str):
     return tokenizer
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in groups whose texts take about SLICE_BYTES."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in groups whose texts take about ``most`` bytes."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < len(sizes):
             done = sizes[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, side="right")))
+            end = max(at + 1, int(np.searchsorted(sizes, done + most, side="right")))
             yield batch.slice(at, end - at)
             at = end
 
@@ -85,29 +91,82 @@ def at_spaces(texts: pa.Array) -> pa.Array:
     return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: its id, n_tokens, and SHA-256 of its ids and of the text decoded from them.
+def word_blocks(texts: DataFrame) -> DataFrame:
+    """Blocks of ``texts`` (id, text): their ids, where each text ends, the distinct words, and the word at every place."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << PLACE_BITS
+        for batch in slices(batches, "text", BLOCK_BYTES):
+            words = at_spaces(batch["text"].cast(pa.large_string()))
+            distinct = pc.dictionary_encode(words.flatten())
+            ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
+            places = distinct.indices.to_numpy(zero_copy_only=False).astype("<u4").tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.array([batch["id"].to_pylist()], pa.list_(pa.int64())), pa.array([ends], pa.list_(pa.int64())),
+                 pa.array([places], pa.binary()), pa.array([distinct.dictionary.to_pylist()], pa.list_(pa.string()))],
+                ["block", "ids", "ends", "places", "words"],
+            )
+            block += 1
+
+    return texts.mapInArrow(run, "block long, ids array<long>, ends array<long>, places binary, words array<string>")
 
-    For tokenizers that drop white space. Ids are written in decimal with one
-    space between them. Null texts count as empty; repeated rows each get a result.
-    """
-    definition = read_tokenizer(tokenizer_path)
 
+def encode_words(words: DataFrame, definition: str) -> DataFrame:
+    """``words`` (word) with their token ids as ``tokens``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition)
-        words = WordTable(lambda new: [e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False)], at_spaces)
-        n = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
-        numbers = pa.array([str(i) for i in range(n)], pa.string())
-        pieces = pa.array([tokenizer.id_to_token(i) or "" for i in range(n)], pa.string())
-        digests = lambda strings: [hashlib.sha256(s).hexdigest() for s in strings.cast(pa.binary()).to_pylist()]
-        for batch in slices(batches, "text"):
-            ids, starts = words.encode_texts(batch["text"])
-            joined = lambda table: pc.binary_join(pa.ListArray.from_arrays(starts.astype(np.int32), table.take(pa.array(ids))), " ")
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(np.diff(starts)), pa.array(digests(joined(numbers))), pa.array(digests(joined(pieces)))],
-                ["id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+        for batch in slices(batches, "word"):
+            found = tokenizer.encode_batch(batch["word"].to_pylist(), add_special_tokens=False)
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array([e.ids for e in found], pa.list_(pa.int32()))], ["word", "tokens"])
 
+    return words.select("word").mapInArrow(run, "word string, tokens array<int>")
+
+
+def decode(rows: DataFrame, tokenizer_path: str, key: str, tokens: str = "tokens") -> DataFrame:
+    """The text of every row's token ids: ``key`` and ``decoded``, for tokenizers that part pieces by a space.
+
+    ``key`` must be unique and not null. The ids are joined with the vocabulary, which
+    is as small as the tokenizer's file. Null and empty lists, and ids that the
+    vocabulary lacks, give no text; no rows give no rows.
+    """
+    tokenizer = load_tokenizer(read_tokenizer(tokenizer_path))
+    vocabulary = [(i, piece) for piece, i in tokenizer.get_vocab(with_added_tokens=True).items()]
+    pieces = rows.sparkSession.createDataFrame(vocabulary, "token int, piece string")
+    placed = rows.select(F.col(key).alias("key"), F.posexplode_outer(tokens).alias("place", "token"))
+    found = placed.join(F.broadcast(pieces), "token", "left")
+    in_order = F.array_sort(F.collect_list(F.struct("place", "piece")))
+    return found.groupBy("key").agg(F.array_join(in_order["piece"], " ").alias("decoded")).withColumnRenamed("key", key)
+
+
+def fill_block(block: pa.Table, words: pa.Table) -> pa.Table:
+    """Token ids and decoded text of every text of one block, from those of its distinct words."""
+    words = words.sort_by("place").combine_chunks()
+    at = np.frombuffer(block["places"][0].as_py(), "<u4")
+    ends = np.concatenate([[0], block["ends"][0].values.to_numpy()])
+    in_words = lambda column, chosen: words[column].combine_chunks().take(pa.array(chosen))
+    tokens = in_words("tokens", at)
+    token_ends = tokens.offsets.to_numpy()[ends].astype(np.int32)
+    written_at = pc.list_value_length(tokens).to_numpy(zero_copy_only=False) > 0  # empty words leave no space behind
+    piece_ends = np.concatenate([[0], np.cumsum(written_at)])[ends].astype(np.int32)
+    pieces = pa.ListArray.from_arrays(piece_ends, in_words("decoded", at[written_at]))
+    return pa.table({
+        "id": block["ids"][0].values, "tokens": pa.ListArray.from_arrays(token_ends, tokens.values), "decoded": pc.binary_join(pieces, " "),
+    })
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row of ``docs``: its id, its token ids as ``tokens``, and the text ``decoded`` from them.
+
+    For tokenizers that drop white space. Ids of rows are whole numbers and may be
+    null or repeat; each row gets a result. Null texts count as empty and have no
+    tokens; no rows give no rows.
+    """
+    folder = work_folder(docs, "word_table")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    out = texts.mapInArrow(run, "id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
-    return out.withColumnRenamed("id", id_col)
+    blocks = written(word_blocks(texts), f"{folder}/blocks")
+    distinct = blocks.select(F.explode("words").alias("word")).distinct()
+    encoded = written(encode_words(distinct, read_tokenizer(tokenizer_path)), f"{folder}/encoded")
+    words = written(encoded.join(decode(encoded, tokenizer_path, "word"), "word"), f"{folder}/words")
+    uses = blocks.select(F.col("block").alias("used_in"), F.posexplode("words").alias("place", "word"))
+    found = uses.join(words, "word").select("used_in", "place", "tokens", "decoded")
+    whole = blocks.select("block", "ids", "ends", "places").groupBy("block").cogroup(found.groupBy("used_in"))
+    return whole.applyInArrow(fill_block, "id long, tokens array<int>, decoded string").withColumnRenamed("id", id_col)

@@ -29,7 +29,11 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and the decoded text of every document."""
-    return bpe.encode_and_decode(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    found = bpe.encode_and_decode(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return found.select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("tokens", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:

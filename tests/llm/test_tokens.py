@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from chillgrid.llm import bpe, packing
-from tests.llm.conftest import same, sha
+from tests.llm.conftest import same
 
 
 def test_round_trip(docs, table_docs, tokenizers):
@@ -18,8 +18,26 @@ def test_round_trip(docs, table_docs, tokenizers):
         want = []
         for r in df.select("doc_id", "text").collect():
             ids = t.encode(r["text"] or "", add_special_tokens=False).ids
-            want.append((r["doc_id"], len(ids), sha(" ".join(map(str, ids))), sha(t.decode(ids, skip_special_tokens=False))))
-        same(bpe.encode_and_decode(df, path), want, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            want.append((r["doc_id"], ids, t.decode(ids, skip_special_tokens=False)))
+        same(bpe.encode_and_decode(df, path), want, ["doc_id", "tokens", "decoded"])
+
+
+def test_blocks_of_any_size(docs, tokenizers, monkeypatch):
+    path = f"{tokenizers}/word_bpe_49k.json"
+    columns = ["doc_id", "tokens", "decoded"]
+    want = [tuple(r) for r in bpe.encode_and_decode(docs, path).select(*columns).collect()]
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 100)
+    same(bpe.encode_and_decode(docs, path), want, columns)
+
+
+def test_decoding_lists_of_ids(spark, tokenizers):
+    path = f"{tokenizers}/word_bpe_49k.json"
+    t = Tokenizer.from_file(path)
+    lists = [t.encode("The mill, the river & the OLD wheel", add_special_tokens=False).ids, [], [49407, 320, 49407], None, [10_000_000]]
+    rows = spark.createDataFrame(list(enumerate(lists)), "n long, tokens array<int>")
+    want = [(i, t.decode(ids or [], skip_special_tokens=False)) for i, ids in enumerate(lists[:4])] + [(4, "")]
+    same(bpe.decode(rows, path, "n"), want, ["n", "decoded"])
+    assert bpe.decode(rows.limit(0), path, "n").count() == 0
 
 
 def test_packing(docs, table_docs, tokenizers):
