@@ -25,7 +25,10 @@ from chillgrid.llm.common import PLACE_BITS, work_folder, written
 #: Texts are handled in groups of about this many bytes, and a task remembers at most this many words.
 SLICE_BYTES, MOST_WORDS = 8_000_000, 400_000
 #: Texts of about this many bytes make a stored block; a longer text is a block of its own.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 8_000_000
+#: Punctuation between a letter or digit and white space. It is a word of its own, unless an apostrophe or the
+#: bar of a special token takes part.
+LAST_MARKS = r"([A-Za-z0-9])([!-&(-/:-@\[-`{}~]+)(\s|$)"
 
 
 def read_tokenizer(path: str) -> str:
@@ -87,8 +90,21 @@ class WordTable:
 
 
 def at_spaces(texts: pa.Array) -> pa.Array:
-    """Texts split at spaces and line ends, for tokenizers that drop white space."""
-    return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+    """Texts split into words, for tokenizers that drop white space and case; special tokens keep their case."""
+    texts = pc.replace_substring(pc.replace_substring_regex(texts, LAST_MARKS, r"\1 \2\3"), "\n", " ")
+    # Lower case comes after the replacements, which copy the texts: ascii_lower damages slices of large strings.
+    return pc.split_pattern(pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)), " ")
+
+
+def packed(places: np.ndarray) -> bytes:
+    """Numbers below 2**32 compressed, with their high bytes, which vary little, side by side."""
+    return pa.compress(places.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers that ``packed`` compressed."""
+    plain = pa.decompress(data, decompressed_size=4 * n, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(plain, "u1").reshape(4, n).T).view("<u4").ravel()
 
 
 def word_blocks(texts: DataFrame) -> DataFrame:
@@ -99,7 +115,7 @@ def word_blocks(texts: DataFrame) -> DataFrame:
             words = at_spaces(batch["text"].cast(pa.large_string()))
             distinct = pc.dictionary_encode(words.flatten())
             ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
-            places = distinct.indices.to_numpy(zero_copy_only=False).astype("<u4").tobytes()
+            places = packed(distinct.indices.to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block]), pa.array([batch["id"].to_pylist()], pa.list_(pa.int64())), pa.array([ends], pa.list_(pa.int64())),
                  pa.array([places], pa.binary()), pa.array([distinct.dictionary.to_pylist()], pa.list_(pa.string()))],
@@ -122,26 +138,28 @@ def encode_words(words: DataFrame, definition: str) -> DataFrame:
 
 
 def decode(rows: DataFrame, tokenizer_path: str, key: str, tokens: str = "tokens") -> DataFrame:
-    """The text of every row's token ids: ``key`` and ``decoded``, for tokenizers that part pieces by a space.
+    """The text of every row's token ids: ``key``, ``tokens`` and ``decoded``, for tokenizers that part pieces by a space.
 
     ``key`` must be unique and not null. The ids are joined with the vocabulary, which
-    is as small as the tokenizer's file. Null and empty lists, and ids that the
-    vocabulary lacks, give no text; no rows give no rows.
+    is as small as the tokenizer's file. Null and empty lists come
+    back empty, ids that the vocabulary lacks give no text, and no rows give no rows.
     """
     tokenizer = load_tokenizer(read_tokenizer(tokenizer_path))
     vocabulary = [(i, piece) for piece, i in tokenizer.get_vocab(with_added_tokens=True).items()]
     pieces = rows.sparkSession.createDataFrame(vocabulary, "token int, piece string")
     placed = rows.select(F.col(key).alias("key"), F.posexplode_outer(tokens).alias("place", "token"))
     found = placed.join(F.broadcast(pieces), "token", "left")
-    in_order = F.array_sort(F.collect_list(F.struct("place", "piece")))
-    return found.groupBy("key").agg(F.array_join(in_order["piece"], " ").alias("decoded")).withColumnRenamed("key", key)
+    in_order = found.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("place", "token", "piece"))).alias("found"))
+    return in_order.select(
+        F.col("key").alias(key), F.array_compact("found.token").alias("tokens"), F.array_join("found.piece", " ").alias("decoded")
+    )
 
 
 def fill_block(block: pa.Table, words: pa.Table) -> pa.Table:
     """Token ids and decoded text of every text of one block, from those of its distinct words."""
     words = words.sort_by("place").combine_chunks()
-    at = np.frombuffer(block["places"][0].as_py(), "<u4")
     ends = np.concatenate([[0], block["ends"][0].values.to_numpy()])
+    at = unpacked(block["places"][0].as_py(), int(ends[-1]))
     in_words = lambda column, chosen: words[column].combine_chunks().take(pa.array(chosen))
     tokens = in_words("tokens", at)
     token_ends = tokens.offsets.to_numpy()[ends].astype(np.int32)
@@ -164,9 +182,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_i
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     blocks = written(word_blocks(texts), f"{folder}/blocks")
     distinct = blocks.select(F.explode("words").alias("word")).distinct()
-    encoded = written(encode_words(distinct, read_tokenizer(tokenizer_path)), f"{folder}/encoded")
-    words = written(encoded.join(decode(encoded, tokenizer_path, "word"), "word"), f"{folder}/words")
+    words = written(decode(encode_words(distinct, read_tokenizer(tokenizer_path)), tokenizer_path, "word"), f"{folder}/words")
     uses = blocks.select(F.col("block").alias("used_in"), F.posexplode("words").alias("place", "word"))
-    found = uses.join(words, "word").select("used_in", "place", "tokens", "decoded")
+    found = written(uses.join(words, "word").select("used_in", "place", "tokens", "decoded"), f"{folder}/found")
     whole = blocks.select("block", "ids", "ends", "places").groupBy("block").cogroup(found.groupBy("used_in"))
     return whole.applyInArrow(fill_block, "id long, tokens array<int>, decoded string").withColumnRenamed("id", id_col)

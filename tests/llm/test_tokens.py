@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -30,6 +31,18 @@ def test_blocks_of_any_size(docs, tokenizers, monkeypatch):
     same(bpe.encode_and_decode(docs, path), want, columns)
 
 
+def test_words_encode_like_their_text(tokenizers):
+    """Texts strung together at random from parts that touch the rules of the tokenizer."""
+    t = Tokenizer.from_file(f"{tokenizers}/word_bpe_49k.json")
+    parts = ["a", "Mill", "'s", "'", "'T", ".", "!?", "###", "|", "<|", "|>", "<|endoftext|>", "<|ENDOFTEXT|>", " ", " ", "\n", "\t", "\r\n",
+             "7", "42", "_", "=", "\u0338", "\u0301", "é", "Σ", "ΑΣ", "K", "İ", "\u00a0", "\u2028", "😀", "-", "don't", "(", ")", "\x1f"]
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(parts, rng.integers(1, 12))) for _ in range(20_000)]
+    ids = lambda words: [i for e in t.encode_batch(words, add_special_tokens=False) for i in e.ids]
+    for text, words in zip(texts, bpe.at_spaces(pa.array(texts)).to_pylist(), strict=True):
+        assert ids(words) == ids([text]), repr(text)
+
+
 def test_decoding_lists_of_ids(spark, tokenizers):
     path = f"{tokenizers}/word_bpe_49k.json"
     t = Tokenizer.from_file(path)
