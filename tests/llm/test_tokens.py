@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from chillgrid.llm import bpe, packing
-from tests.llm.conftest import same
+from chillgrid.llm import bpe, packing, queries
+from tests import support
+from tests.llm.conftest import same, sha
 
 
 def test_round_trip(docs, table_docs, tokenizers):
@@ -23,6 +24,16 @@ def test_round_trip(docs, table_docs, tokenizers):
         same(bpe.encode_and_decode(df, path), want, ["doc_id", "tokens", "decoded"])
 
 
+def test_round_trip_digests(spark, table_docs, tokenizers):
+    t = Tokenizer.from_file(f"{tokenizers}/word_bpe_49k.json")
+    want = []
+    for r in table_docs.select("doc_id", "text").collect():
+        ids = t.encode(r["text"] or "", add_special_tokens=False).ids
+        want.append((r["doc_id"], len(ids), sha(" ".join(map(str, ids))), sha(t.decode(ids, skip_special_tokens=False))))
+    found = queries.bpe_round_trip(spark, f"{support.data_root()}/sf0.001")
+    same(found, want, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
 def test_blocks_of_any_size(docs, tokenizers, monkeypatch):
     path = f"{tokenizers}/word_bpe_49k.json"
     columns = ["doc_id", "tokens", "decoded"]
