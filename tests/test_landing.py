@@ -212,3 +212,14 @@ def test_event_table_without_files_stops_the_refresh(spark, tmp_path, data_root)
     (tmp_path / "wms_scans.parquet").mkdir()
     with pytest.raises(quality.MissingFeedError, match="wms_scan_events"):
         landing.read_audited_tables(spark, str(tmp_path))
+
+
+def test_large_day_is_written_in_shares_that_fit_in_memory(spark, tmp_path):
+    """About 45 MB of rows of one day go to several tasks, and a small day stays in one file."""
+    day = F.when(F.col("id") < 5, "2025-01-02").otherwise("2025-01-01").alias("dt")
+    df = spark.range(0, 1_000_000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("mark"), day)
+    folder = files.write_partitioned_feed(df, str(tmp_path / "feed"), "dt")
+    found = {r[0].isoformat(): r[1:] for r in spark.read.parquet(folder).groupBy("dt").agg(
+        F.count_distinct("_metadata.file_name"), F.count_distinct("mark")).collect()}
+    assert found["2025-01-01"][0] >= 3 and found["2025-01-01"][1] == 999_995
+    assert found["2025-01-02"] == (1, 5)
