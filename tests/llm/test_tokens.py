@@ -42,6 +42,12 @@ def test_blocks_of_any_size(docs, tokenizers, monkeypatch):
     same(bpe.encode_and_decode(docs, path), want, columns)
 
 
+def test_places_of_words_are_not_shuffled(docs, tokenizers):
+    """They are most of what is stored, so a shuffle would double the disk that encoding needs."""
+    plan = bpe.encode_and_decode(docs, f"{tokenizers}/word_bpe_49k.json")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(used_in" in plan and "hashpartitioning(block" not in plan
+
+
 def test_words_encode_like_their_text(tokenizers):
     """Texts strung together at random from parts that touch the rules of the tokenizer."""
     t = Tokenizer.from_file(f"{tokenizers}/word_bpe_49k.json")
