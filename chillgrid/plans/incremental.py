@@ -15,8 +15,6 @@ span of days in which each record or till line was the newest.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,45 +128,45 @@ def apply_change_extracts(
     return table.rows()
 
 
-def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> DataFrame:
-    k = keys.select(*[F.col(c).alias(f"__k_{c}") for c in cols])
-    cond = None
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col(f"__k_{c}"))
-        cond = term if cond is None else cond & term
-    return df.join(k, cond, "left_semi")
-
-
 _MARK = "__marker"
 _DAY = "business_date"
 _STATE = "landing_day"
+_UNTIL = "replaced_on"
 
 
 def _day_dir(day) -> str:
     return f"{_DAY}={day.isoformat()}" if day is not None else f"{_DAY}=__HIVE_DEFAULT_PARTITION__"
 
 
-def _current_day_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    """Folder of the newest committed version of each business-date partition of the clean table.
+def _applied_versions(spark: SparkSession, table_root: str) -> list[str]:
+    """The passes that ended, oldest first; what a stopped one wrote is not read."""
+    return committed_versions(spark, f"{table_root}/applied")
+
 
-    Metadata only: one listing per committed version, one entry per date.
+def _current_day_paths(spark: SparkSession, table_root: str) -> dict[str, str]:
+    """Folder of the newest version of each business-date partition of the clean table.
+
+    Metadata only: one listing per pass, one entry per date.
     """
     newest: dict[str, str] = {}
-    for version in committed_versions(spark, root):
-        base = f"{root}/{VERSION_PREFIX}{version}"
+    for version in _applied_versions(spark, table_root):
+        base = f"{table_root}/clean/{VERSION_PREFIX}{version}"
         for name, is_dir in fs.list_dir(spark, base):
             if is_dir and name.startswith(f"{_DAY}="):
                 newest[name] = f"{base}/{name}"
     return newest
 
 
+def _read_versions(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    """Line versions in the given folders of the clean table, marker rows dropped."""
+    full = T.StructType([*schema.fields, T.StructField(_UNTIL, T.DateType()), T.StructField(_MARK, T.BooleanType())])
+    rows = spark.read.schema(full).parquet(*paths) if paths else spark.createDataFrame([], full)
+    return rows.where(F.col(_MARK).isNull()).select(*schema.names, _UNTIL)
+
+
 def _read_days(spark: SparkSession, paths: list[str], schema) -> DataFrame:
-    """Clean lines of the given partition folders, marker rows dropped."""
-    full = T.StructType([f for f in schema.fields if f.name != _MARK] + [T.StructField(_MARK, T.BooleanType())])
-    if not paths:
-        return spark.createDataFrame([], full).drop(_MARK)
-    rows = spark.read.schema(full).parquet(*paths)
-    return rows.where(F.col(_MARK).isNull()).drop(_MARK)
+    """Clean lines of the given partition folders: the versions that nothing replaced."""
+    return _read_versions(spark, paths, schema).where(F.col(_UNTIL).isNull()).drop(_UNTIL)
 
 
 def _staged_schema(spark: SparkSession):
@@ -177,7 +175,7 @@ def _staged_schema(spark: SparkSession):
 
 def clean_lines(spark: SparkSession, table_root: str) -> DataFrame:
     """The clean till lines kept by ``incremental_sales_refresh`` so far."""
-    paths = sorted(_current_day_paths(spark, f"{table_root}/clean").values())
+    paths = sorted(_current_day_paths(spark, table_root).values())
     return _read_days(spark, paths, _staged_schema(spark))
 
 
@@ -188,46 +186,54 @@ def _mart_schema(spark: SparkSession, uom_packs: DataFrame) -> T.StructType:
 def refresh_sales_pass(spark: SparkSession, table_root: str, new_raw: DataFrame, uom_packs: DataFrame, days: list, version: str) -> None:
     """Fold the lines landed on ``days`` into the clean table, and store the mart as it was after each of them.
 
-    1. A narrow scan (key and business date only) finds the dates that hold
-       the current copy of a line that landed again.
+    1. A narrow scan (hashed key and business date only) finds the dates that
+       hold the current copy of a line that landed again. Two keys with one hash
+       only add a date that is written again as it was.
     2. Those dates and the dates of the new lines are read, and each line's
        versions get the span of landing days in which they were the newest.
+       All of them are stored by business date as the new clean lines.
     3. A landing day touches the dates on which a version begins or ends. Their
-       mart rows are built from the versions in force then. A marker row per
+       mart rows are built from the stored versions in force then, which are
+       summed once however many landing days touch their date. A marker row per
        touched date replaces a date that lost all its lines.
-    4. The clean lines of the affected dates are written last, so a pass that
-       stops before reads the same input again.
+
+    Nothing of this is read by a later pass before ``version`` is listed as
+    applied, so a pass that stops is done again from the same lines.
     """
     clean_root, schema = f"{table_root}/clean", _staged_schema(spark)
-    current = _current_day_paths(spark, clean_root)
+    current = _current_day_paths(spark, table_root)
     staged = pos.pos_staging(new_raw)
-    sold_on = F.to_date("event_ts_local")
-    index = _read_days(spark, sorted(current.values()), schema).select(*pos.LINE_KEY, sold_on.alias(_DAY))
-    old_days = _null_safe_semi(index, staged.select(*pos.LINE_KEY).distinct(), pos.LINE_KEY).select(_DAY)
+    sold_on, key = F.to_date("event_ts_local"), F.xxhash64(*pos.LINE_KEY).alias("key")
+    index = _read_days(spark, sorted(current.values()), schema).select(key, sold_on.alias(_DAY))
+    old_days = index.join(staged.select(key), "key", "left_semi").select(_DAY)
     # One row per calendar day at most, so this collect is bounded by the history's length.
     affected = {r[_DAY] for r in old_days.unionByName(staged.select(sold_on.alias(_DAY))).distinct().collect()}
     old_rows = _read_days(spark, [current[_day_dir(d)] for d in affected if _day_dir(d) in current], schema)
 
-    spans = closing.line_versions(old_rows.unionByName(staged)).withColumn(_DAY, sold_on)
-    changed = F.explode(F.array_distinct(F.array("ingest_date", "replaced_on")))
+    found = closing.line_versions(old_rows.unionByName(staged)).withColumn(_DAY, sold_on)
+    empty = spark.createDataFrame([(d, True) for d in affected], T.StructType([T.StructField(_DAY, T.DateType()), T.StructField(_MARK, T.BooleanType())]))
+    publish_table(found.unionByName(empty, allowMissingColumns=True).hint("rebalance", _DAY), clean_root, version, _DAY)
+
+    versions = _read_versions(spark, [f"{clean_root}/{VERSION_PREFIX}{version}"], schema)
+    changed = F.explode(F.array("ingest_date", _UNTIL))
+    spans = versions.select(sold_on.alias(_DAY), "ingest_date", _UNTIL).distinct()
     touched = spans.select(changed.alias(_STATE), _DAY).where(F.col(_STATE).isin(*days)).distinct()
-    after = F.col(_STATE) == F.lit(days[-1])  # the state after the last day is that of all lines
-    in_force = (F.col("ingest_date") <= F.col(_STATE)) & (F.col("replaced_on") > F.col(_STATE))
-    in_force = F.col("replaced_on").isNull() & (after | (F.col("ingest_date") <= F.col(_STATE))) | ~after & in_force
-    then = touched.where(F.col(_DAY).isNotNull()).join(spans, _DAY).where(in_force)
-    mart = sales.sales_daily(sales.sales_lines(then, uom_packs, keep=[_STATE]), by=[_STATE])
+
+    def in_force(span: Column) -> Column:
+        after = F.col(_STATE) == F.lit(days[-1])  # the state after the last day is that of all lines
+        begun, until = span["ingest_date"] <= F.col(_STATE), span[_UNTIL]
+        return F.when(until.isNull(), after | begun).otherwise(~after & begun & (until > F.col(_STATE)))
+
+    parts = sales.sales_daily_parts(sales.sales_lines(versions, uom_packs, keep=[_UNTIL]), ["ingest_date", _UNTIL])
+    mart = sales.sales_daily_at(parts, touched, _STATE, in_force)
     marks = touched.withColumn(_MARK, F.lit(True))
     publish_table(mart.unionByName(marks, allowMissingColumns=True), f"{table_root}/mart", version)
 
-    lines = spans.where(F.col("replaced_on").isNull()).drop("replaced_on")
-    empty = spark.createDataFrame([(d, True) for d in affected], T.StructType([T.StructField(_DAY, T.DateType()), T.StructField(_MARK, T.BooleanType())]))
-    publish_table(lines.unionByName(empty, allowMissingColumns=True).hint("rebalance", _DAY), clean_root, version, _DAY)
-
 
 def daily_mart(spark: SparkSession, table_root: str, uom_packs: DataFrame, after=None) -> DataFrame:
     """The stored daily mart as it is now, or as it was ``after`` a landing day."""
     root, plain = f"{table_root}/mart", _mart_schema(spark, uom_packs)
-    versions = committed_versions(spark, root)
+    versions = _applied_versions(spark, table_root)
     if not versions:
         return spark.createDataFrame([], plain)
     full = T.StructType([*plain.fields, T.StructField(_STATE, T.DateType()), T.StructField(_MARK, T.BooleanType()), T.StructField("v", T.StringType())])
@@ -250,8 +256,7 @@ def incremental_sales_refresh(
     """
     applied_root = f"{table_root}/applied"
     landed = pos_lines.select("ingest_date").where(F.col("ingest_date").isNotNull()).distinct()
-    versions = committed_versions(spark, applied_root)
-    paths = [f"{applied_root}/{VERSION_PREFIX}{v}" for v in versions]
+    paths = [f"{applied_root}/{VERSION_PREFIX}{v}" for v in _applied_versions(spark, table_root)]
     done = {r[0] for r in spark.read.schema("ingest_date date").parquet(*paths).collect()} if paths else set()
     pending = sorted({r[0] for r in landed.collect()} - done)  # a row per calendar day
     late = [day for day in pending if done and day < max(done)]

@@ -138,3 +138,45 @@ def test_mart_of_every_landing_day(spark, tmp_path, data_root):
     assert_same_rows(incremental.incremental_sales_refresh(spark, raw, uom, root), known.toPandas())
     kept = incremental.clean_lines(spark, root)
     _same(kept, pos.pos_clean(pos.pos_staging(raw)))
+
+
+def _till_line(txn, landed, price, qty=1):
+    """A line made up for the test, sold on 1 January."""
+    return dict(txn_id=txn, txn_line_no=1, basket_id=f"B-{txn}", outlet_code="O", channel="GT", sku_code="S", event_ts="2025-01-01T06:00:00Z",
+                qty=qty, uom="EA", unit_price=price, source_file="f", ingest_date=d(landed))
+
+
+def test_stopped_pass_keeps_the_versions_it_replaced(spark, tmp_path, monkeypatch):
+    """A pass done again after a stop still finds the version that stood on its first days."""
+    raw = rows(spark, schemas.POS_LINES, [
+        _till_line("L", "2025-01-01", 10.0), _till_line("M", "2025-01-02", 1.0), _till_line("L", "2025-01-03", 20.0),
+    ])
+    uom, root, publish, written = rows(spark, schemas.UOM_PACKS, []), str(tmp_path / "m"), incremental.publish_table, []
+    incremental.incremental_sales_refresh(spark, raw.where(F.col("ingest_date") == d("2025-01-01")), uom, root)
+
+    def stopping(df, table, *rest):
+        written.append(table)
+        if len(written) == 3:  # mart and lines are written, the pass is not listed as applied
+            raise KeyboardInterrupt
+        return publish(df, table, *rest)
+
+    monkeypatch.setattr(incremental, "publish_table", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.incremental_sales_refresh(spark, raw, uom, root)
+    monkeypatch.setattr(incremental, "publish_table", publish)
+    incremental.incremental_sales_refresh(spark, raw, uom, root)
+    gross = [incremental.daily_mart(spark, root, uom, after=d(f"2025-01-0{day}")).collect()[0]["gross_sales"] for day in (1, 2, 3)]
+    assert gross == [10.0, 11.0, 21.0]
+
+
+def test_lines_are_summed_once_for_all_landing_days(spark, tmp_path, monkeypatch):
+    """Lines are not repeated for each landing day that touches their date, and a basket may leave the mart and return."""
+    landed = [_till_line("L", "2025-01-01", 10.0), _till_line("L", "2025-01-02", 10.0, qty=0), _till_line("L", "2025-01-03", 30.0)]
+    landed += [_till_line(f"M{i}", "2025-01-01", 1.0) for i in range(50)] + [_till_line(f"N{i}", f"2025-01-0{i}", 1.0) for i in range(4, 9)]
+    uom, root, summed, parts = rows(spark, schemas.UOM_PACKS, []), str(tmp_path / "m"), [], sales.sales_daily_parts
+    monkeypatch.setattr(sales, "sales_daily_parts", lambda lines, span: summed.append(lines.count()) or parts(lines, span))
+    incremental.incremental_sales_refresh(spark, rows(spark, schemas.POS_LINES, landed), uom, root)
+    assert summed == [57]  # every valid version once
+    marts = [incremental.daily_mart(spark, root, uom, after=d(f"2025-01-0{day}")).collect()[0] for day in range(1, 9)]
+    assert [m["basket_count"] for m in marts] == [51, 50, 51, 52, 53, 54, 55, 56]
+    assert [m["gross_sales"] for m in marts] == [60.0, 50.0, 80.0, 81.0, 82.0, 83.0, 84.0, 85.0]
